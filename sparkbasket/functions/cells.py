@@ -36,7 +36,7 @@ def strip_quotes(cell: Column) -> Column:
 def lenient_number(cell: Column) -> Column:
     """The cell (already unquoted) as a double when, trimmed, it is a number; otherwise null."""
     trimmed = F.trim(cell)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), F.try_cast(trimmed, "double"))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def coerce_numbers(cells: Column, default: float = 0.0) -> Column:
@@ -61,4 +61,4 @@ def fill_marker(cell: Column, marker: str = "?", value: float = 0.0) -> Column:
 
 def decimal_number(cell: Column) -> Column:
     """The cell as a double when it is exactly a decimal number (no blanks, no NaN words)."""
-    return F.when(cell.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), F.try_cast(cell, "double"))
+    return F.when(cell.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), cell.try_cast("double"))

@@ -26,8 +26,9 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                         num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the global ``order``.
+                         num_partitions: int | None = None, total_name: str | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the global ``order`` (and, with
+    ``total_name``, the total row count as a column).
 
     The order should identify rows up to exact copies; tied rows get consecutive positions in an
     unspecified order.  The sorted, numbered rows are checkpointed to the shared checkpoint folder,
@@ -46,13 +47,16 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
     ).drop("_mid").checkpoint(eager=True)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: this window is small by construction.
+    by_part = Window.orderBy("_part")
     offsets = counts.select(
         "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_local") + 1)
-            .drop("_part", "_local", "_offset"))
+        F.coalesce(F.sum("_n").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"))
+    out = (numbered.join(F.broadcast(offsets), "_part")
+           .withColumn(name, F.col("_offset") + F.col("_local") + 1))
+    if total_name:
+        out = out.withColumnRenamed("_total", total_name)
+    return out.drop("_part", "_local", "_offset", "_total")
 
 
 def rank_by_count(counts: DataFrame, count_col: str, key: str, name: str = "rank") -> DataFrame:
