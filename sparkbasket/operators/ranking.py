@@ -83,3 +83,28 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Globally sort rows by ``keys`` (range-partitioned sort; no single-task step)."""
     return df.orderBy(*keys)
+
+
+def with_running_sums(df: DataFrame, order: Sequence[Column | str], sums: Sequence[str],
+                      num_partitions: int | None = None, suffix: str = "_cum") -> DataFrame:
+    """Add ``{c}{suffix}``: the running sum of each column in ``sums`` over the global ``order``
+    (inclusive of the row itself).  The order must be strict (no ties).
+
+    Rows are range-partitioned on the order and checkpointed; each range partition adds the totals
+    of all earlier partitions (one row per partition) to its own running sums.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = _partitions(df, num_partitions)
+    ranged = (df.repartitionByRange(n, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                       for c in sums])
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = ranged.select("*", *[F.sum(c).over(within).alias(f"_r_{c}") for c in sums])
+    out = running.join(F.broadcast(offsets), "_part").select(
+        "*", *[(F.col(f"_r_{c}") + F.col(f"_o_{c}")).alias(f"{c}{suffix}") for c in sums])
+    return out.drop("_part", *[f"_r_{c}" for c in sums], *[f"_o_{c}" for c in sums])
