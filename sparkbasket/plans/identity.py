@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.maps import flag_with_default, map_to_json, put_map_entry
@@ -35,16 +35,16 @@ def backfill_accounts(table: KeyedTable, as_of: datetime) -> tuple[int, int]:
     writing the table back as a new version.  Returns (version, accounts migrated).
 
     Every row of the table changes and no key is added, so the write by key is a map-only rewrite
-    of the current version (no join); the row count is observed during the write, not recounted.
+    of the current version (no join).  The count reads the written version, which needs no column
+    data.
     """
     current = table.read()
     migrated = current.withColumns({
         "date_email_confirm": F.lit(as_of).cast("timestamp"),
         "is_pass_change_required": F.lit(False),
     })
-    seen = Observation("migrated")
-    version = table.publish(migrated.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return version, int(seen.get["rows"])
+    version = table.publish(migrated)
+    return version, table.read(version).count()
 
 
 def account_backfill(spark: SparkSession, data_dir: str, as_of: datetime = MIGRATION_AS_OF) -> DataFrame:
