@@ -50,6 +50,16 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.exists(cell_values(F.col("cells")), lambda v: v.isNull())).select("page_id", "cells")
 
 
+def page_rows_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page row (copies included) that the classifiers never see, with the 0-based
+    positions and raw text of its unreadable cells."""
+    pages = _pages(spark, data_dir).withColumn("_v", cell_values(F.col("cells")))
+    bad = F.filter(F.sequence(F.lit(0), F.size("cells") - 1), lambda i: F.col("_v")[i].isNull())
+    flagged = pages.where(F.exists("_v", lambda v: v.isNull())).withColumn("bad_positions", bad)
+    return flagged.select("page_id", F.col("bad_positions").cast("array<int>").alias("bad_positions"),
+                          F.transform("bad_positions", lambda i: F.col("cells")[i]).alias("bad_cells"))
+
+
 def page_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_pages(_pages(spark, data_dir))
 
@@ -241,7 +251,7 @@ def score_pr_area(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) over labeled_pages, used by the tests.
 _FEATURES = r"""
 WITH parsed AS (
-  SELECT page_id, category, label::DOUBLE AS label,
+  SELECT page_id, category, label::DOUBLE AS label, cells,
          list_transform(cells, lambda c: CASE WHEN replace(c, '"', '') = '?' THEN 0.0
               WHEN regexp_full_match(replace(c, '"', ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
               THEN replace(c, '"', '')::DOUBLE END) AS features
@@ -342,3 +352,10 @@ SELECT CASE WHEN max(P) > 0 THEN sum((tpc - tp0) * (tpc / (tpc + fpc) +
             CASE WHEN tp0 + fp0 = 0 THEN tpc / (tpc + fpc) ELSE tp0 / (tp0 + fp0) END)) / (2.0 * max(P)) END AS area_pr
 FROM t
 """
+
+ROWS_SET_ASIDE_SQL = _FEATURES + """,
+bad AS (SELECT page_id, cells, features FROM parsed WHERE len(list_filter(features, lambda v: v IS NULL)) > 0)
+SELECT page_id, list_filter(range(len(cells)), lambda i: features[i + 1] IS NULL)::INTEGER[] AS bad_positions,
+       list_transform(list_filter(range(len(cells)), lambda i: features[i + 1] IS NULL), lambda i: cells[i + 1]) AS bad_cells
+FROM bad
+"""

@@ -95,6 +95,15 @@ def buyer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "buyer", "n", "spend")
 
 
+def normalized_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer identities after trimming blanks and folding case, with how many stored spellings
+    each has, its purchases and exact spend; shows where one person appears under several names."""
+    p = read_table(spark, data_dir, "purchases").withColumn("buyer_key", F.lower(F.trim("buyer")))
+    return p.groupBy("buyer_key").agg(
+        F.count_distinct("buyer").alias("n_spellings"), F.count(F.lit(1)).alias("n"),
+        (F.coalesce(F.sum(cents("cost")), F.lit(0)).cast("double") / F.lit(100.0)).alias("spend"))
+
+
 def read_purchase_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Headerless ``buyer,product,cost,bought_at`` files to typed purchases, plus the lines set aside.
 
@@ -147,3 +156,9 @@ WITH b AS (SELECT buyer, count(*)::BIGINT AS n,
            FROM purchases GROUP BY buyer)
 SELECT row_number() OVER (ORDER BY spend DESC, buyer)::BIGINT AS rank, buyer, n, spend FROM b
 """
+
+NORMALIZED_BUYERS_SQL = """
+SELECT lower(trim(buyer)) AS buyer_key, count(DISTINCT buyer)::BIGINT AS n_spellings, count(*)::BIGINT AS n,
+       coalesce(sum(round(cost * 100)::BIGINT), 0)::DOUBLE / 100 AS spend
+FROM purchases GROUP BY lower(trim(buyer))
+"""

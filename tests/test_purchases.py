@@ -15,6 +15,7 @@ CASES = [
     (P.product_popularity_ranking, P.PRODUCT_RANKING_SQL, False),
     (P.most_popular_product, P.MOST_POPULAR_PRODUCT_SQL, False),
     (P.buyer_spend_ranking, P.BUYER_SPEND_SQL, False),
+    (P.normalized_buyers, P.NORMALIZED_BUYERS_SQL, False),
 ]
 
 
