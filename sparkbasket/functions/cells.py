@@ -62,3 +62,14 @@ def fill_marker(cell: Column, marker: str = "?", value: float = 0.0) -> Column:
 def decimal_number(cell: Column) -> Column:
     """The cell as a double when it is exactly a decimal number (no blanks, no NaN words)."""
     return F.when(cell.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), cell.try_cast("double"))
+
+
+def split_features_label(values: Column, start: int, stop: int) -> tuple[Column, Column]:
+    """Features as the 0-based fields ``start`` up to ``stop`` (exclusive) and the label as the
+    last field of an array column."""
+    return F.slice(values, start + 1, stop - start), F.element_at(values, -1)
+
+
+def threshold_scores(score: Column, t: float = 0.5) -> Column:
+    """1.0 when the score is strictly above ``t``, else 0.0."""
+    return F.when(score > F.lit(t), F.lit(1.0)).otherwise(F.lit(0.0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.maps import flag_with_default, map_to_json, put_map_entry
 from ..operators.ranking import top_k
-from ..operators.relational import join_by_key, project_columns
+from ..operators.relational import backfill_columns, join_by_key, project_columns
 from ..sources.tables import KeyedTable, read_table, scan_table
 from ..sources.workspace import fresh_folder
 
@@ -38,8 +38,7 @@ def backfill_accounts(table: KeyedTable, as_of: datetime) -> tuple[int, int]:
     of the current version (no join).  The count reads the written version, which needs no column
     data.
     """
-    current = table.read()
-    migrated = current.withColumns({
+    migrated = backfill_columns(table.read(), {
         "date_email_confirm": F.lit(as_of).cast("timestamp"),
         "is_pass_change_required": F.lit(False),
     })

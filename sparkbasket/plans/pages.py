@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cells import decimal_number, fill_marker, strip_quotes
+from ..functions.cells import decimal_number, fill_marker, strip_quotes, threshold_scores
 from ..operators.aggregate import column_stats
 from ..operators.classification import (coefficients_table, logistic_gradient_descent as descend, predict_labels,
                                         train_decision_tree, train_logistic, train_naive_bayes, train_svm)
@@ -227,14 +227,13 @@ def category_scores(pages: DataFrame) -> DataFrame:
 def score_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Hard prediction 1.0 when the category score is strictly above ``threshold``."""
     scores = category_scores(_pages(spark, data_dir))
-    return scores.select("page_id", "score",
-                         F.when(F.col("score") > threshold, 1.0).otherwise(0.0).alias("prediction"))
+    return scores.select("page_id", "score", threshold_scores(F.col("score"), threshold).alias("prediction"))
 
 
 def score_accuracy(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Accuracy of thresholded category scores against labels."""
     scores = category_scores(_pages(spark, data_dir)).withColumn(
-        "prediction", F.when(F.col("score") > threshold, 1.0).otherwise(0.0))
+        "prediction", threshold_scores(F.col("score"), threshold))
     return accuracy(scores)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from ..operators.features import build_vocabulary, multi_hot_positions
 from ..operators.metrics import accuracy
 from ..operators.splits import weighted_split
+from ..sources.models import load_model, persist_model
 from ..sources.tables import read_table
 from ..sources.text import read_json_records
 from ..sources.workspace import fresh_folder
@@ -118,8 +119,8 @@ def cuisine_model_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_cuisine_model(model: PipelineModel, path: str) -> PipelineModel:
     """Save the prediction pipeline (vocabulary, coefficients, labels) and load it back."""
-    model.write().save(path)
-    return PipelineModel.load(path)
+    persist_model(model, path)
+    return load_model(path, PipelineModel)
 
 
 def cuisine_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
