@@ -358,3 +358,38 @@ SELECT page_id, list_filter(range(len(cells)), lambda i: features[i + 1] IS NULL
        list_transform(list_filter(range(len(cells)), lambda i: features[i + 1] IS NULL), lambda i: cells[i + 1]) AS bad_cells
 FROM bad
 """
+
+PAGE_PREDICTIONS_SQL = _FEATURES + """,
+clamped AS (SELECT page_id, label, list_transform(features, lambda v: greatest(v, 0.0)) AS f FROM points),
+cls AS (SELECT label, count(*) AS n_c FROM clamped GROUP BY label),
+tot AS (SELECT count(*) AS n FROM clamped),
+cells AS (SELECT label, unnest(f) AS v, unnest(range(len(f))) AS position FROM clamped),
+s AS (SELECT label, position, sum(v) AS s_cj FROM cells GROUP BY label, position),
+sc AS (SELECT label, sum(s_cj) AS s_c FROM s GROUP BY label),
+nb AS (SELECT s.label, s.position, ln((cls.n_c + 1.0) / (tot.n + 2)) AS lp, ln((s.s_cj + 1.0) / (sc.s_c + 22)) AS ll
+       FROM s JOIN cls USING (label) JOIN sc USING (label), tot),
+pages AS (SELECT DISTINCT page_id, f FROM clamped),
+score AS (SELECT pg.page_id, nb.label, max(nb.lp) + sum(pg.f[nb.position + 1] * nb.ll) AS sc
+          FROM pages pg, nb GROUP BY pg.page_id, nb.label),
+pred AS (SELECT page_id, CASE WHEN max(sc) FILTER (WHERE label = 1) > max(sc) FILTER (WHERE label = 0)
+                              THEN 1.0 ELSE 0.0 END AS prediction FROM score GROUP BY page_id)
+SELECT c.page_id, c.label, pred.prediction FROM clamped c JOIN pred USING (page_id)
+"""
+
+NB_METRICS_SQL = PAGE_PREDICTIONS_SQL.replace(
+    "SELECT c.page_id, c.label, pred.prediction FROM clamped c JOIN pred USING (page_id)",
+    """, k AS (SELECT c.label, pred.prediction AS score FROM clamped c JOIN pred USING (page_id)),
+g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS tp, count(*) FILTER (WHERE label <> 1) AS fp
+      FROM k GROUP BY score),
+cum AS (SELECT score, tp, fp, sum(tp) OVER (ORDER BY score DESC) AS tpc, sum(fp) OVER (ORDER BY score DESC) AS fpc,
+               sum(tp) OVER () AS P, sum(fp) OVER () AS N FROM g),
+t AS (SELECT *, tpc - tp AS tp0, fpc - fp AS fp0 FROM cum),
+areas AS (
+  SELECT CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum((fpc - fp0) * (tpc + tp0)) / (2.0 * max(P) * max(N)) END AS area_roc,
+         CASE WHEN max(P) > 0 THEN sum((tpc - tp0) * (tpc / (tpc + fpc) +
+              CASE WHEN tp0 + fp0 = 0 THEN tpc / (tpc + fpc) ELSE tp0 / (tp0 + fp0) END)) / (2.0 * max(P)) END AS area_pr
+  FROM t)
+SELECT (SELECT count(*) FROM k)::BIGINT AS n,
+       (SELECT avg(CASE WHEN score = label THEN 1.0 ELSE 0.0 END) FROM k) AS accuracy,
+       areas.area_roc, areas.area_pr
+FROM areas""")

@@ -10,6 +10,8 @@ from sparkbasket.plans import pages as G
 from conftest import assert_matches_sql, assert_same_rows
 
 CASES = [
+    (G.page_model_predictions, G.PAGE_PREDICTIONS_SQL),
+    (G.naive_bayes_metrics, G.NB_METRICS_SQL),
     (G.page_rows_set_aside, G.ROWS_SET_ASIDE_SQL),
     (G.coerce_page_cells, G.COERCE_CELLS_SQL),
     (G.clamp_page_features, G.CLAMP_SQL),
