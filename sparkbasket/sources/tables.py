@@ -92,10 +92,15 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(self._version_path(version))
 
+    def next_version(self) -> int:
+        """The number the next write will take: one above every version ever started, committed
+        or not, so a failed write's folder is never reused."""
+        started = self._numbers(f"{self.root}/{VERSION_PREFIX}*")
+        return (started[-1] if started else 0) + 1
+
     def publish(self, df: DataFrame) -> int:
         """Write ``df`` as the next version; it becomes current once the write commits."""
-        started = self._numbers(f"{self.root}/{VERSION_PREFIX}*")
-        version = (started[-1] if started else 0) + 1
+        version = self.next_version()
         df.write.mode("errorifexists").parquet(self._version_path(version))
         return version
 

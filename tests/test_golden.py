@@ -100,3 +100,11 @@ def test_per_batch_counts_reset(spark):
     df = spark.createDataFrame([(t0, "a b a"), (t1, "a c")], "received_at timestamp, value string")
     got = sorted((r.batch_start.second, r.word, r["count"]) for r in batch_word_counts(df).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (4, "a", 1), (4, "c", 1)]
+
+
+def test_cosine_zero_norm_is_null(spark):
+    from sparkbasket.operators.recommendation import cosine_similarity
+    df = spark.createDataFrame([([1.0, 0.0], [2.0, 0.0]), ([0.0, 0.0], [1.0, 1.0]), ([1.0, 0.0], [-1.0, 0.0])],
+                               "a array<double>, b array<double>")
+    got = [r.c for r in df.select(cosine_similarity(F.col("a"), F.col("b")).alias("c")).collect()]
+    assert got[0] == pytest.approx(1.0) and got[1] is None and got[2] == pytest.approx(-1.0)
