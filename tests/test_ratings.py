@@ -61,3 +61,30 @@ def test_rating_and_movie_file_readers(spark, tmp_path):
     good, bad = R.read_movie_files(spark, str(tmp_path / "m.txt"))
     assert sorted(tuple(r) for r in good.collect()) == [(1, "Toy (1995) "), (2, None)]
     assert bad.count() == 0
+
+
+def test_hot_user_holdout_and_top_ratings_match_brute_force(spark):
+    import random
+    rng = random.Random(3)
+    # made-up ratings where user 1 holds a third of all rows, with copies and null ratings
+    rows = [(1, rng.randint(1, 50), rng.choice([None, 1.0, 2.0, 5.0]), rng.randint(0, 40)) for _ in range(600)]
+    rows += [(u, rng.randint(1, 50), rng.choice([1.0, 3.0, 4.0]), rng.randint(0, 40)) for u in range(2, 60) for _ in range(20)]
+    rows += rows[:30]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    from sparkbasket.operators.splits import holdout_per_group
+    order = [F.col("ts"), F.col("item_id"), F.col("rating").asc_nulls_first()]
+    out = holdout_per_group(df, "user_id", order, 1, 10, R.RATING_COLUMNS).collect()
+    assert len(out) == len(rows)
+    key = lambda r: (r[3], r[1], -1 if r[2] is None else r[2])
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r[0], []).append(r)
+    expected_test = sorted(tuple(r) for u, rs in by_user.items() for r in sorted(rs, key=key)[:10])
+    got_test = sorted(tuple(r)[:4] for r in out if r.split == "test")
+    assert got_test == expected_test
+    titles = spark.createDataFrame([(i, f"t{i}") for i in range(1, 40)], "item_id long, title string")
+    top = R.user_top_rated(df, titles, 10).collect()
+    for u, rs in by_user.items():
+        rated = sorted((r for r in rs if r[2] is not None), key=lambda r: (-r[2], -r[3], r[1]))[:10]
+        mine = sorted((r for r in top if r.user_id == u), key=lambda r: r.rank)
+        assert [(r.item_id, r.rating, r.ts) for r in mine] == [(r[1], r[2], r[3]) for r in rated]
