@@ -50,7 +50,7 @@ def logistic_gradient_descent(points: DataFrame, iterations: int = 100, step: fl
             margin = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
             coef = F.col("y") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("y") * margin)) - F.lit(1.0))
             scaled = data.select(F.transform("x", lambda v: v * coef).alias("g"))
-            grad = scaled.agg(*[F.sum(F.col("g")[j]).alias(f"g{j}") for j in range(width)]).first()
+            grad = scaled.agg(*[F.sum(F.col("g")[j]).alias(f"g{j}") for j in range(width)]).collect()[0]
             weights = [wj - step * (grad[j] or 0.0) for j, wj in enumerate(weights)]
     finally:
         data.unpersist()

@@ -77,3 +77,15 @@ def test_line_stream_keeps_lines_exactly(spark, tmp_path):
     (folder / "b.txt").write_text("naïve café\n", encoding="utf-8")
     got = sorted(r.value for r in W.read_line_stream(spark, str(folder)).collect())
     assert got == sorted(["\tstarts with tab", "ends with blank ", "", "last", "naïve café"])
+
+
+def test_line_stream_restart_reads_only_new_files(spark, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    work = fresh_folder(spark, "lines-restart")
+    (folder / "1.txt").write_text("one\ntwo\n", encoding="utf-8")
+    first = sorted(r.value for r in W.read_line_stream(spark, str(folder), work).collect())
+    assert first == ["one", "two"]
+    (folder / "2.txt").write_text("three\n", encoding="utf-8")
+    second = sorted(r.value for r in W.read_line_stream(spark, str(folder), work).collect())
+    assert second == ["one", "three", "two"]
