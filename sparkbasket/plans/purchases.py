@@ -104,6 +104,14 @@ def normalized_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce(F.sum(cents("cost")), F.lit(0)).cast("double") / F.lit(100.0)).alias("spend"))
 
 
+def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines submitted more than once (every column equal), with their number of copies;
+    these inflate the purchase count and revenue of the report."""
+    p = read_table(spark, data_dir, "purchases")
+    return p.groupBy("buyer", "product", "cost", "bought_at").agg(F.count(F.lit(1)).alias("copies")).where(
+        F.col("copies") > 1)
+
+
 def read_purchase_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Headerless ``buyer,product,cost,bought_at`` files to typed purchases, plus the lines set aside.
 
@@ -162,3 +170,8 @@ SELECT lower(trim(buyer)) AS buyer_key, count(DISTINCT buyer)::BIGINT AS n_spell
        coalesce(sum(round(cost * 100)::BIGINT), 0)::DOUBLE / 100 AS spend
 FROM purchases GROUP BY lower(trim(buyer))
 """
+
+DUPLICATE_PURCHASES_SQL = """
+SELECT buyer, product, cost, bought_at, count(*)::BIGINT AS copies
+FROM purchases GROUP BY buyer, product, cost, bought_at HAVING count(*) > 1
+"""

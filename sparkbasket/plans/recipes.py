@@ -106,9 +106,12 @@ def predict_cuisines(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def cuisine_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted cuisine of every labelled test recipe, from a model trained on the training set."""
+    """Predicted cuisine of every labelled test recipe, from a model trained on the training set;
+    the model is saved with its vocabulary and class labels to a fresh folder."""
     recipes, train, test = _split_recipes(spark, data_dir)
-    return predict_cuisines(fit_cuisine_model(recipes, train), test)
+    model = fit_cuisine_model(recipes, train)
+    persist_model(model, fresh_folder(spark, "cuisine_model"))
+    return predict_cuisines(model, test)
 
 
 def cuisine_model_precision(spark: SparkSession, data_dir: str) -> DataFrame:

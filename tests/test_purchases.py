@@ -16,6 +16,7 @@ CASES = [
     (P.most_popular_product, P.MOST_POPULAR_PRODUCT_SQL, False),
     (P.buyer_spend_ranking, P.BUYER_SPEND_SQL, False),
     (P.normalized_buyers, P.NORMALIZED_BUYERS_SQL, False),
+    (P.duplicate_purchases, P.DUPLICATE_PURCHASES_SQL, False),
 ]
 
 
