@@ -19,10 +19,13 @@ from ..sources.workspace import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partition(df: DataFrame, order: Sequence[Column | str], num_partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``: into ``num_partitions`` ranges if given, else into
+    ``spark.sql.shuffle.partitions`` ranges that adaptive execution may merge when small (merged
+    ranges stay adjacent and in order, so partition ids still follow the sort order)."""
     if num_partitions:
-        return num_partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
@@ -34,10 +37,8 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
     unspecified order.  The sorted, numbered rows are checkpointed to the shared checkpoint folder,
     which fixes the numbering for both passes and cuts the lineage.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = _partitions(df, num_partitions)
-    numbered = (df.repartitionByRange(n, *order)
+    checkpoint_root(df.sparkSession)
+    numbered = (_range_partition(df, order, num_partitions)
                 .sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     numbered = numbered.select(
@@ -93,10 +94,8 @@ def with_running_sums(df: DataFrame, order: Sequence[Column | str], sums: Sequen
     Rows are range-partitioned on the order and checkpointed; each range partition adds the totals
     of all earlier partitions (one row per partition) to its own running sums.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *order)
+    checkpoint_root(df.sparkSession)
+    ranged = (_range_partition(df, order, num_partitions)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
