@@ -80,6 +80,7 @@ def fit_cuisine_model(recipes: DataFrame, training: DataFrame, max_iter: int = 1
     Classes are the distinct cuisines of the labelled training rows, in code-point order; a training
     row whose label is not one of them is rejected.
     """
+    # The vocabulary is the model's feature space (one coefficient column per entry): model-sized.
     vocabulary = [r.ingredient for r in build_vocabulary(recipes, "ingredients", "ingredient", "position")
                   .orderBy("position").select("ingredient").collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="ingredients", outputCol="bag",

@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: adaptive execution (runtime re-planning, skew-join splitting,
-# partition coalescing), UTC session time and Arrow transfer for the few pandas steps.
+# partition coalescing), UTC session time, Arrow transfer for the few pandas steps, and the RocksDB
+# state store, which keeps streaming state (running word totals) off the JVM heap.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
