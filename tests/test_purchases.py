@@ -32,6 +32,7 @@ def _purchases(spark, rows):
 
 
 def test_report_small_golden(spark):
+    # made-up purchases
     t = datetime(2020, 1, 1)
     df = _purchases(spark, [("a", "pen", 2.50, t), ("a", "ink", 1.25, t), ("b", "pen", 2.50, t),
                             ("c", "pad", 4.00, t)])
@@ -39,6 +40,7 @@ def test_report_small_golden(spark):
 
 
 def test_report_odd_rows_and_doubling_law(spark):
+    # made-up buyers spelled with different case and blanks, a null cost and a refund
     t = datetime(2020, 1, 1)
     rows = [("Ann", "pen", 0.10, t), ("ANN", "pen", None, t), (" Ann ", "ink", -0.20, t),
             ("Ann", "ink", 0.0, t), ("Bo", "zip", 0.30, t)]
@@ -69,6 +71,7 @@ def test_approx_unique_buyers_within_bound(spark, sf001):
 
 
 def test_purchase_file_reader_sets_aside_bad_lines(spark, tmp_path):
+    # made-up purchase lines, two of them malformed on purpose
     path = tmp_path / "p.csv"
     path.write_text(
         "a,pen,2.50,2020-01-01T00:00:00.000000Z\n"

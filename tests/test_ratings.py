@@ -53,6 +53,7 @@ def test_holdout_other_range(spark):
 
 
 def test_rating_and_movie_file_readers(spark, tmp_path):
+    # made-up rating and movie lines, some malformed on purpose
     (tmp_path / "r.tsv").write_text("1\t2\t5\t100\n3\t4\t\t100\nx\t4\t3\t100\n5\t6\t2\n")
     good, bad = R.read_rating_files(spark, str(tmp_path / "r.tsv"))
     assert sorted(tuple(r) for r in good.collect()) == [(1, 2, 5.0), (5, 6, 2.0)]

@@ -31,6 +31,7 @@ def test_multi_hot_golden(spark):
 
 
 def test_json_reader_arrays_lines_and_escapes(spark, tmp_path):
+    # made-up recipes; the last JSON Lines object lacks its id on purpose
     rows = [{"id": 1, "cuisine": "thai", "ingredients": ["café", " SALT"]},
             {"id": 2, "cuisine": None, "ingredients": []}]
     (tmp_path / "a.json").write_text(json.dumps(rows, ensure_ascii=False), encoding="utf-8")
