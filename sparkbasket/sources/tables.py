@@ -56,6 +56,12 @@ def _glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else [s.getPath().toString() for s in statuses]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 class KeyedTable:
     """A table with declared key columns, stored as numbered immutable versions under ``root``."""
 
