@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job here relies on: adaptive execution (runtime re-planning, skew-join splitting,
 # partition coalescing), UTC session time, Arrow transfer for the few pandas steps, and the RocksDB
-# state store, which keeps streaming state (running word totals) off the JVM heap.
+# state store, which keeps streaming state (running word totals) off the JVM heap.  Spark removes
+# its own checkpoint files once the checkpointed data is no longer referenced.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
