@@ -7,6 +7,8 @@ estimators get an ML vector column made by ``array_to_vector`` (a native express
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -25,6 +27,15 @@ def with_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn(VECTOR, to_vector(F.col(features)))
 
 
+def _sql_double(value: float) -> str:
+    """A SQL literal for exactly this double."""
+    if math.isnan(value):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(value):
+        return "CAST('Infinity' AS DOUBLE)" if value > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"({float(value)!r}D)"
+
+
 def logistic_gradient_descent(points: DataFrame, iterations: int = 100, step: float = 1.0,
                               initial: Sequence[float] | None = None, features: str = "features",
                               label: str = "label") -> list[float]:
@@ -34,7 +45,13 @@ def logistic_gradient_descent(points: DataFrame, iterations: int = 100, step: fl
     rows: ``w := w - step * sum(x * y * (sigmoid(y * w.x) - 1))`` (a sum, not a mean).  Only the
     weight vector travels between the driver and the executors; the input is persisted (memory,
     spilling to disk) across passes and released at the end.
+
+    A pass is one SQL statement over the persisted rows, with the current weights as exact double
+    literals: the dot product and the per-position sums are unrolled over the vector width, so
+    they run in generated code, and the statement is built in one call instead of hundreds of
+    column-expression calls.
     """
+    spark = points.sparkSession
     data = points.select(F.col(features).alias("x"),
                          F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("y"))
     width = data.agg(F.max(F.size("x")).alias("w")).first()["w"] or 0
@@ -44,15 +61,17 @@ def logistic_gradient_descent(points: DataFrame, iterations: int = 100, step: fl
     if iterations <= 0 or width == 0:
         return weights
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    view = f"gradient_points_{uuid.uuid4().hex[:12]}"
+    data.createOrReplaceTempView(view)
+    sums = ", ".join(f"sum(x[{j}] * c) AS g{j}" for j in range(width))
     try:
         for _ in range(iterations):
-            w = F.array(*[F.lit(v) for v in weights])
-            margin = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-            coef = F.col("y") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("y") * margin)) - F.lit(1.0))
-            scaled = data.select(F.transform("x", lambda v: v * coef).alias("g"))
-            grad = scaled.agg(*[F.sum(F.col("g")[j]).alias(f"g{j}") for j in range(width)]).collect()[0]
+            dot = " + ".join(f"x[{j}] * {_sql_double(w)}" for j, w in enumerate(weights))
+            grad = spark.sql(f"SELECT {sums} FROM (SELECT x, y * (1.0D / (1.0D + exp(-y * ({dot}))) - 1.0D) AS c "
+                             f"FROM {view})").collect()[0]
             weights = [wj - step * (grad[j] or 0.0) for j, wj in enumerate(weights)]
     finally:
+        spark.catalog.dropTempView(view)
         data.unpersist()
     return weights
 
