@@ -153,12 +153,15 @@ def naive_bayes_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_predictions(page_model_predictions(spark, data_dir)).select("n", "accuracy", "area_roc", "area_pr")
 
 
-def evaluate_predictions(predictions: DataFrame, score: str = "prediction") -> DataFrame:
-    """One row: n, accuracy, area_roc, area_pr of predictions (the score defaults to the hard
-    prediction)."""
-    acc = accuracy(predictions).withColumn("_one", F.lit(1))
-    areas = curve_areas(predictions, score, "label").withColumn("_one", F.lit(1))
-    return acc.join(areas, "_one").drop("_one")
+def evaluate_predictions(predictions: DataFrame, score: str = "prediction", by: list[str] | None = None) -> DataFrame:
+    """n, accuracy, area_roc, area_pr of predictions (the score defaults to the hard prediction):
+    one row, or one row per group of the ``by`` columns."""
+    keys = list(by or [])
+    acc = accuracy(predictions, by=keys)
+    areas = curve_areas(predictions, score, "label", by=keys)
+    if keys:
+        return acc.join(areas, keys)
+    return acc.withColumn("_one", F.lit(1)).join(areas.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
 def train_page_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,13 +193,13 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "naive_bayes": (train_naive_bayes(clamped, 1.0), clamped),
         "decision_tree": (train_decision_tree(points, 5, "entropy"), points),
     }
-    results = None
+    predictions = None
     for name in MODEL_NAMES:
         model, data = models[name]
-        row = evaluate_predictions(predict_labels(model, data)).select(
-            F.lit(name).alias("model"), "accuracy", "area_pr", "area_roc")
-        results = row if results is None else results.unionByName(row)
-    return results
+        rows = predict_labels(model, data).withColumn("model", F.lit(name))
+        predictions = rows if predictions is None else predictions.unionByName(rows)
+    # All four models are evaluated by one grouped metric job.
+    return evaluate_predictions(predictions, by=["model"]).select("model", "accuracy", "area_pr", "area_roc")
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,13 +209,11 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = usable_pages(pages).select("page_id", "label", "features")
     scaled = standardize(raw, "features")
     with_category = standardize(assembled_features(pages), "features")
-    results = None
+    predictions = None
     for name, data in [("raw", raw), ("standardized", scaled), ("standardized_with_category", with_category)]:
-        model = train_logistic(data, 10)
-        row = evaluate_predictions(predict_labels(model, data)).select(
-            F.lit(name).alias("feature_set"), "accuracy", "area_pr", "area_roc")
-        results = row if results is None else results.unionByName(row)
-    return results
+        rows = predict_labels(train_logistic(data, 10), data).withColumn("feature_set", F.lit(name))
+        predictions = rows if predictions is None else predictions.unionByName(rows)
+    return evaluate_predictions(predictions, by=["feature_set"]).select("feature_set", "accuracy", "area_pr", "area_roc")
 
 
 # -- category-score baseline -----------------------------------------------------------------------

@@ -124,3 +124,16 @@ def test_unreadable_cells_are_set_aside(spark):
     usable = G.usable_pages(df).collect()
     assert [r.page_id for r in usable] == [1] and usable[0].features[0] == 0.0
     assert [r.page_id for r in G.unusable_pages(df).collect()] == [2]
+
+
+def test_grouped_areas_equal_separate_areas(spark):
+    import random
+    rng = random.Random(5)
+    rows = [(g, float(rng.randint(0, 6)), float(rng.random() < 0.4)) for g in ("a", "b", "c") for _ in range(80)]
+    rows += [("d", 1.0, 0.0)]  # a group with no positives
+    df = spark.createDataFrame(rows, "g string, s double, label double")
+    grouped = {r.g: (r.area_roc, r.area_pr) for r in curve_areas(df, "s", "label", by=["g"]).collect()}
+    for g in ("a", "b", "c", "d"):
+        one = curve_areas(df.where(F.col("g") == g), "s", "label").collect()[0]
+        assert grouped[g] == pytest.approx((one.area_roc, one.area_pr)) if one.area_roc is not None else \
+            grouped[g] == (None, None)
