@@ -23,9 +23,13 @@ from ..sources.workspace import fresh_folder
 # writes the same table.
 MIGRATION_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
-# Settings of a client configuration: text settings, then the typed ones.
-CONFIG_TEXT_KEYS = ["doc_check", "checks_detail", "extra_checks_detail", "device_check", "device", "callback",
-                    "callback_url", "appointments"]
+# The settings of a client configuration, in their natural order, with how each value is read:
+# text as stored, a JSON array of strings, an integer, or a flag that defaults to true.
+CONFIG_SETTINGS = [
+    ("doc_check", "text"), ("checks_detail", "text"), ("extra_checks_detail", "text"), ("device_check", "text"),
+    ("device", "text"), ("dictionary_updated", "text list"), ("callback", "text"), ("callback_url", "text"),
+    ("appointments", "text"), ("pii_purge_days", "integer"), ("log_images", "flag"),
+]
 
 
 # -- accounts -----------------------------------------------------------------------------------
@@ -158,13 +162,14 @@ def config_entry_put(spark: SparkSession, data_dir: str, key: str = "log_images"
 def apply_config_defaults(configs: DataFrame) -> DataFrame:
     """Expand configuration maps into typed settings, absent settings taking their defaults."""
     m = F.col("config")
-    return configs.select(
-        "client_id", "version",
-        *[m[k].alias(k) for k in CONFIG_TEXT_KEYS[:5]],
-        F.from_json(m["dictionary_updated"], "array<string>").alias("dictionary_updated"),
-        *[m[k].alias(k) for k in CONFIG_TEXT_KEYS[5:]],
-        F.trim(m["pii_purge_days"]).try_cast("int").alias("pii_purge_days"),
-        flag_with_default(m["log_images"], True).alias("log_images"))
+    readers = {
+        "text": lambda v: v,
+        "text list": lambda v: F.from_json(v, "array<string>"),
+        "integer": lambda v: F.trim(v).try_cast("int"),
+        "flag": lambda v: flag_with_default(v, True),
+    }
+    return configs.select("client_id", "version",
+                          *[readers[kind](m[key]).alias(key) for key, kind in CONFIG_SETTINGS])
 
 
 def config_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
