@@ -91,6 +91,14 @@ def column_stats(df: DataFrame, vector_col: str, position: str = "position") ->
                         "max_value", "num_nonzeros", "n")
 
 
+def profile_token_sets(df: DataFrame, tokens: str, label: str) -> DataFrame:
+    """One row: distinct tokens over all lists (compared exactly), rows, and distinct non-null
+    labels.  Empty lists add no tokens."""
+    n_tokens = df.select(F.explode(tokens).alias("_t")).agg(F.count_distinct("_t").alias("n_tokens"))
+    rest = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(label).alias("n_labels"))
+    return n_tokens.withColumn("_one", F.lit(1)).join(rest.withColumn("_one", F.lit(1)), "_one").drop("_one")
+
+
 def group_counts(df: DataFrame, keys: Sequence[str], **named: Column) -> DataFrame:
     """Group by ``keys`` and compute the named aggregate columns."""
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in named.items()])

@@ -129,10 +129,15 @@ def image_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("transaction_id").alias("n_transactions"))
 
 
-def copy_rows(source: DataFrame, target: KeyedTable, columns: list[str]) -> DataFrame:
+def copy_rows(source: DataFrame, target: KeyedTable, columns: list[str], limit: int | None = None,
+              order: list | None = None) -> DataFrame:
     """Write ``columns`` of ``source`` into ``target`` by key, replacing rows with the same key;
-    binary payloads are copied unchanged.  Returns the target afterwards."""
-    target.upsert(source.select(*target.keys, *columns), columns=columns)
+    binary payloads are copied unchanged.  With ``limit``, only the first ``limit`` source rows in
+    ``order`` (default: the key order) are copied.  Returns the target afterwards."""
+    rows = source.select(*target.keys, *columns)
+    if limit is not None:
+        rows = top_k(rows, order or [F.col(k).asc() for k in target.keys], limit)
+    target.upsert(rows, columns=columns)
     return target.read()
 
 

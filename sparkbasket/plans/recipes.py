@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from ..operators.aggregate import profile_token_sets
 from ..operators.features import build_vocabulary, multi_hot_positions
 from ..operators.metrics import accuracy
 from ..operators.splits import weighted_split
@@ -47,11 +48,9 @@ def read_recipe_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
 def ingredient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ingredients, recipes and distinct non-null cuisines, in one row."""
-    recipes = _recipes(spark, data_dir)
-    n_ingredients = recipes.select(F.explode("ingredients").alias("i")).agg(F.count_distinct("i").alias("n_ingredients"))
-    other = recipes.agg(F.count(F.lit(1)).alias("n_recipes"), F.count_distinct("cuisine").alias("n_cuisines"))
-    return n_ingredients.withColumn("_one", F.lit(1)).join(other.withColumn("_one", F.lit(1)), "_one").select(
-        "n_ingredients", "n_recipes", "n_cuisines")
+    profile = profile_token_sets(_recipes(spark, data_dir), "ingredients", "cuisine")
+    return profile.select(F.col("n_tokens").alias("n_ingredients"), F.col("n_rows").alias("n_recipes"),
+                          F.col("n_labels").alias("n_cuisines"))
 
 
 def ingredient_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

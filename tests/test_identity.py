@@ -100,3 +100,20 @@ def test_backfill_twice_is_stable(spark, sf0001):
     _, n2 = I.backfill_accounts(table, as_of)
     assert n1 == n2 == len(first)
     assert sorted(map(tuple, table.read().collect()), key=str) == first
+
+
+def test_limited_copy_takes_first_keys_in_order(spark):
+    src = spark.createDataFrame([("t3", 1, "a", b"x"), ("t1", 2, None, None), ("t2", 1, "b", b"\x00\xff")],
+                                "transaction_id string, step_no int, image_type string, image binary")
+    target = KeyedTable(spark, fresh_folder(spark, "copy-limit"), ["transaction_id", "step_no"])
+    out = I.copy_rows(src, target, ["image_type", "image"], limit=2)
+    got = sorted((r.transaction_id, r.step_no, r.image_type, r.image) for r in out.collect())
+    assert got == [("t1", 2, None, None), ("t2", 1, "b", bytearray(b"\x00\xff"))]
+
+
+def test_join_with_predicate_on_right(spark):
+    from sparkbasket.operators.relational import join_by_key
+    left = spark.createDataFrame([("a", 1), ("b", 2)], "id string, token int")
+    right = spark.createDataFrame([("a", "done"), ("b", "failed")], "id string, state string")
+    out = join_by_key(left, right, "id", ["state"], where=F.col("state") == "done").collect()
+    assert [tuple(r) for r in out] == [("a", 1, "done")]
