@@ -175,7 +175,7 @@ SELECT line_id, unnest(range(1, len(ws) + 1))::INTEGER AS position, unnest(ws) A
 """
 
 WORD_COUNTS_SQL = """
-WITH w AS (SELECT time_bucket(INTERVAL 4 SECOND, timezone('UTC', received_at), TIMESTAMP '1970-01-01') AS batch_start,
+WITH w AS (SELECT time_bucket(INTERVAL 4 SECOND, received_at) AS batch_start,
                   unnest(list_filter(string_split(value, ' '), lambda x: x <> '')) AS word FROM chat_lines)
 SELECT batch_start, word, count(*)::BIGINT AS count FROM w GROUP BY batch_start, word
 """
