@@ -53,11 +53,11 @@ def backfill_accounts(table: KeyedTable, as_of: datetime) -> tuple[int, int]:
 def account_backfill(spark: SparkSession, data_dir: str, as_of: datetime = MIGRATION_AS_OF) -> DataFrame:
     """Migrate the accounts table in place and return it after the run.
 
-    The given accounts table is published as the first version of a keyed table in a fresh
-    folder; the migration writes the second.
+    The given accounts table is the base of a keyed table in a fresh folder (read, never copied);
+    the migration writes the first version.
     """
-    table = KeyedTable(spark, fresh_folder(spark, "accounts"), ["user_id"])
-    table.publish(read_table(spark, data_dir, "accounts"))
+    table = KeyedTable(spark, fresh_folder(spark, "accounts"), ["user_id"],
+                       base=f"{data_dir.rstrip('/')}/accounts.parquet")
     backfill_accounts(table, as_of)
     return table.read()
 

@@ -63,13 +63,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """A table with declared key columns, stored as numbered immutable versions under ``root``."""
+    """A table with declared key columns, stored as numbered immutable versions under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | None = None):
+    ``base`` optionally names an existing parquet table that serves as the contents before the
+    first version (version 0); it is only ever read, so migrating a table in place does not copy
+    it first.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | None = None,
+                 base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.base = base
 
     # -- versions -------------------------------------------------------------------------------
     def _numbers(self, pattern: str) -> list[int]:
@@ -92,10 +99,11 @@ class KeyedTable:
         return f"{self.root}/{VERSION_PREFIX}{version:08d}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The table at ``version`` (default: the current one); ``None`` before the first version."""
+        """The table at ``version`` (default: the current one; 0 is the base table); ``None``
+        before the first version when there is no base."""
         version = self.current_version() if version is None else version
-        if version is None:
-            return None
+        if version is None or version == 0:
+            return self.spark.read.parquet(self.base) if self.base else None
         return self.spark.read.parquet(self._version_path(version))
 
     def next_version(self) -> int:

@@ -117,3 +117,13 @@ def test_join_with_predicate_on_right(spark):
     right = spark.createDataFrame([("a", "done"), ("b", "failed")], "id string, state string")
     out = join_by_key(left, right, "id", ["state"], where=F.col("state") == "done").collect()
     assert [tuple(r) for r in out] == [("a", 1, "done")]
+
+
+def test_base_table_is_read_not_copied(spark, sf0001):
+    base = f"{sf0001}/accounts.parquet"
+    table = KeyedTable(spark, fresh_folder(spark, "acct-base"), ["user_id"], base=base)
+    assert table.versions() == [] and table.read().count() == spark.read.parquet(base).count()
+    version, n = I.backfill_accounts(table, datetime(2026, 1, 1, tzinfo=timezone.utc))
+    assert version == 1 and n == spark.read.parquet(base).count()
+    assert table.read(0).where("is_pass_change_required").count() == spark.read.parquet(base).where(
+        "is_pass_change_required").count()
