@@ -10,6 +10,7 @@ from .session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="sparkbasket")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -61,6 +61,7 @@ def page_rows_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable labelled pages of a table folder, with their features."""
     return usable_pages(_pages(spark, data_dir))
 
 

@@ -92,6 +92,7 @@ class KeyedTable:
         return self._numbers(f"{self.root}/{VERSION_PREFIX}*/_SUCCESS")
 
     def current_version(self) -> int | None:
+        """The newest committed version; None before the first."""
         committed = self.versions()
         return committed[-1] if committed else None
 
