@@ -108,3 +108,11 @@ def test_cosine_zero_norm_is_null(spark):
                                "a array<double>, b array<double>")
     got = [r.c for r in df.select(cosine_similarity(F.col("a"), F.col("b")).alias("c")).collect()]
     assert got[0] == pytest.approx(1.0) and got[1] is None and got[2] == pytest.approx(-1.0)
+
+
+def test_record_readers_drop_windows_line_ends(spark, tmp_path):
+    (tmp_path / "w.csv").write_bytes(b'1,"a, b",x\r\n2,c,y\r\n')
+    good, bad = T.read_delimited(spark, str(tmp_path / "w.csv"), T.StructType.fromDDL("id int, t string, z string"))
+    assert sorted(tuple(r) for r in good.collect()) == [(1, "a, b", "x"), (2, "c", "y")] and bad.count() == 0
+    cells = [r.cells for r in T.read_csv_cells(spark, str(tmp_path / "w.csv")).collect()]
+    assert ["1", "a, b", "x"] in cells
