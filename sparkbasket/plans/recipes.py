@@ -39,10 +39,11 @@ def _recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "recipes")
 
 
-def read_recipe_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_recipe_files(spark: SparkSession, path: str, layout: str = "auto") -> tuple[DataFrame, DataFrame]:
     """Recipe files (JSON arrays of {id, cuisine, ingredients}, or one object per line) to typed
-    rows (recipe_id, cuisine, ingredients); objects missing id or ingredients are set aside."""
-    good, rejected = read_json_records(spark, path, RECIPE_SCHEMA, required=["id", "ingredients"])
+    rows (recipe_id, cuisine, ingredients); objects missing id or ingredients are set aside.
+    ``layout`` is passed to ``read_json_records`` (``"array"`` streams large array files)."""
+    good, rejected = read_json_records(spark, path, RECIPE_SCHEMA, required=["id", "ingredients"], layout=layout)
     return good.select(F.col("id").alias("recipe_id"), "cuisine", "ingredients"), rejected
 
 

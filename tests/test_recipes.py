@@ -57,3 +57,18 @@ def test_cuisine_classifier_and_persist(spark, sf001):
     assert precision.n == expected_n and 0.0 <= precision.precision <= 1.0
     reloaded = {r.recipe_id: r.predicted for r in C.cuisine_model_persist(spark, sf001).collect()}
     assert reloaded == {r.recipe_id: r.predicted for r in rows}
+
+
+def test_json_reader_native_layouts(spark, tmp_path):
+    # made-up recipes; one object lacks its ingredients on purpose
+    rows = [{"id": 1, "cuisine": "thai", "ingredients": ["café"]}, {"id": 2, "cuisine": None}]
+    arrays = tmp_path / "arrays"
+    arrays.mkdir()
+    (arrays / "a.json").write_text(json.dumps(rows, ensure_ascii=True), encoding="utf-8")
+    good, bad = C.read_recipe_files(spark, str(arrays), layout="array")
+    assert [(r.recipe_id, r.ingredients) for r in good.collect()] == [(1, ["café"])] and bad.count() == 1
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "b.json").write_text("\n".join(json.dumps(r, ensure_ascii=False) for r in rows) + "\n{oops\n")
+    good, bad = C.read_recipe_files(spark, str(lines), layout="lines")
+    assert [(r.recipe_id, r.ingredients) for r in good.collect()] == [(1, ["café"])] and bad.count() == 2
