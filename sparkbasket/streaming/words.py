@@ -51,9 +51,11 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType, file_glob
     return reader.load(folder)
 
 
-def stream_lines(spark: SparkSession, folder: str, fmt: str = "text", options: dict[str, str] | None = None) -> DataFrame:
-    """A stream of text lines (``value``).  ``fmt='socket'`` with host/port options reads a line
-    socket; files are split at ``\\n`` only."""
+def stream_lines(spark: SparkSession, folder: str | None = None, fmt: str = "text",
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """A stream of text lines (``value``) from files arriving in ``folder``, split at ``\\n`` only;
+    or, with ``fmt='socket'`` and ``host``/``port`` options (plus ``includeTimestamp`` for an
+    arrival-time column), from a line socket."""
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "text":
         reader = reader.option("lineSep", "\n")
@@ -79,10 +81,14 @@ def batch_word_counts(lines: DataFrame, time_col: str = "received_at", interval:
         F.count(F.lit(1)).alias("count"))
 
 
-def start_word_counts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the per-batch word count: each micro-batch's counts per (interval, word) are written
-    to ``sink/batch_id=<id>``."""
-    return _run(stream, lambda df, bid: _write_batch(batch_word_counts(df), sink, bid), checkpoint, trigger)
+def start_word_counts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                      time_col: str = "received_at", interval: str = BATCH_INTERVAL) -> StreamingQuery:
+    """Start the per-batch word count: each micro-batch's counts per (arrival interval, word) are
+    written to ``sink/batch_id=<id>``.  ``time_col`` is the arrival time (``timestamp`` for a
+    socket stream read with ``includeTimestamp``); ``trigger`` defaults to processing everything
+    available, e.g. ``{"processingTime": "4 seconds"}`` for a live stream."""
+    return _run(stream, lambda df, bid: _write_batch(batch_word_counts(df, time_col, interval), sink, bid),
+                checkpoint, trigger)
 
 
 def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -96,12 +102,14 @@ def preview_rows(counts: DataFrame, n: int = 10) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
 
-def start_preview(stream: DataFrame, sink: str, checkpoint: str, n: int = 10, trigger: dict | None = None) -> StreamingQuery:
+def start_preview(stream: DataFrame, sink: str, checkpoint: str, n: int = 10, trigger: dict | None = None,
+                  time_col: str = "received_at", interval: str = BATCH_INTERVAL) -> StreamingQuery:
     """Start the preview: for each micro-batch, the top ``n`` word counts of each interval it
     touches, written to ``sink/batch_id=<id>`` (the text sink of a console, kept as a table)."""
     def handle(df: DataFrame, bid: int) -> None:
-        _write_batch(preview_rows(batch_word_counts(df), n).withColumn("batch_id", F.lit(bid).cast("long")),
-                     sink, bid)
+        """Write this micro-batch's preview rows."""
+        counts = batch_word_counts(df, time_col, interval)
+        _write_batch(preview_rows(counts, n).withColumn("batch_id", F.lit(bid).cast("long")), sink, bid)
     return _run(stream, handle, checkpoint, trigger)
 
 
