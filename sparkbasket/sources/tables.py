@@ -56,6 +56,18 @@ def _glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else [s.getPath().toString() for s in statuses]
 
 
+def version_numbers(spark: SparkSession, root: str, committed_only: bool = False) -> list[int]:
+    """Numbers of the ``version-N`` folders under ``root`` (only those with ``_SUCCESS`` if
+    ``committed_only``), ascending."""
+    pattern = f"{root.rstrip('/')}/{VERSION_PREFIX}*" + ("/_SUCCESS" if committed_only else "")
+    found = set()
+    for path in _glob_names(spark, pattern):
+        match = re.search(VERSION_PREFIX + r"(\d+)", path)
+        if match:
+            found.add(int(match.group(1)))
+    return sorted(found)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     fs, hpath = _hadoop_path(spark, path)
@@ -79,17 +91,9 @@ class KeyedTable:
         self.base = base
 
     # -- versions -------------------------------------------------------------------------------
-    def _numbers(self, pattern: str) -> list[int]:
-        found = []
-        for path in _glob_names(self.spark, pattern):
-            match = re.search(VERSION_PREFIX + r"(\d+)", path)
-            if match:
-                found.append(int(match.group(1)))
-        return sorted(set(found))
-
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        return self._numbers(f"{self.root}/{VERSION_PREFIX}*/_SUCCESS")
+        return version_numbers(self.spark, self.root, committed_only=True)
 
     def current_version(self) -> int | None:
         """The newest committed version; None before the first."""
@@ -110,7 +114,7 @@ class KeyedTable:
     def next_version(self) -> int:
         """The number the next write will take: one above every version ever started, committed
         or not, so a failed write's folder is never reused."""
-        started = self._numbers(f"{self.root}/{VERSION_PREFIX}*")
+        started = version_numbers(self.spark, self.root)
         return (started[-1] if started else 0) + 1
 
     def publish(self, df: DataFrame) -> int:
