@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.workspace import checkpoint_root
+from ..sources.workspace import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -34,10 +34,10 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
     ``total_name``, the total row count as a column).
 
     The order should identify rows up to exact copies; tied rows get consecutive positions in an
-    unspecified order.  The sorted, numbered rows are checkpointed to the shared checkpoint folder,
-    which fixes the numbering for both passes and cuts the lineage.
+    unspecified order.  The sorted, numbered rows are written once to the shared checkpoint folder,
+    which fixes the numbering for both passes and cuts the lineage; the count pass reads only the
+    partition column.
     """
-    checkpoint_root(df.sparkSession)
     numbered = (_range_partition(df, order, num_partitions)
                 .sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
@@ -45,7 +45,8 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
         "*",
         F.shiftrightunsigned("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"),
-    ).drop("_mid").checkpoint(eager=True)
+    ).drop("_mid")
+    numbered = materialize(numbered, "numbered")
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: this window is small by construction.
     by_part = Window.orderBy("_part")
@@ -91,13 +92,12 @@ def with_running_sums(df: DataFrame, order: Sequence[Column | str], sums: Sequen
     """Add ``{c}{suffix}``: the running sum of each column in ``sums`` over the global ``order``
     (inclusive of the row itself).  The order must be strict (no ties).
 
-    Rows are range-partitioned on the order and checkpointed; each range partition adds the totals
-    of all earlier partitions (one row per partition) to its own running sums.
+    Rows are range-partitioned on the order and written once to the shared checkpoint folder; each
+    range partition adds the totals of all earlier partitions (one row per partition) to its own
+    running sums.
     """
-    checkpoint_root(df.sparkSession)
-    ranged = (_range_partition(df, order, num_partitions)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(_range_partition(df, order, num_partitions).withColumn("_part", F.spark_partition_id()),
+                         "ranged")
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
