@@ -63,10 +63,12 @@ def logistic_gradient_descent(points: DataFrame, iterations: int = 100, step: fl
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     view = f"gradient_points_{uuid.uuid4().hex[:12]}"
     data.createOrReplaceTempView(view)
-    sums = ", ".join(f"sum(x[{j}] * c) AS g{j}" for j in range(width))
+    # A missing position of a shorter vector counts as 0.
+    xs = [f"coalesce(get(x, {j}), 0D)" for j in range(width)]
+    sums = ", ".join(f"sum({xj} * c) AS g{j}" for j, xj in enumerate(xs))
     try:
         for _ in range(iterations):
-            dot = " + ".join(f"x[{j}] * {_sql_double(w)}" for j, w in enumerate(weights))
+            dot = " + ".join(f"{xj} * {_sql_double(w)}" for xj, w in zip(xs, weights))
             grad = spark.sql(f"SELECT {sums} FROM (SELECT x, y * (1.0D / (1.0D + exp(-y * ({dot}))) - 1.0D) AS c "
                              f"FROM {view})").collect()[0]
             weights = [wj - step * (grad[j] or 0.0) for j, wj in enumerate(weights)]

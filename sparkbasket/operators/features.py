@@ -55,8 +55,8 @@ def standardize(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     name = name or col
     width = df.agg(F.max(F.size(col)).alias("w")).first()["w"] or 0
     stats = df.agg(
-        F.array(*[F.avg(F.col(col)[i]) for i in range(width)]).alias("_m"),
-        F.array(*[F.stddev_samp(F.col(col)[i]) for i in range(width)]).alias("_sd"),
+        F.array(*[F.avg(F.get(col, i)) for i in range(width)]).alias("_m"),
+        F.array(*[F.stddev_samp(F.get(col, i)) for i in range(width)]).alias("_sd"),
     ).withColumn("_one", F.lit(1))
     scaled = F.zip_with(F.col(col), F.arrays_zip("_m", "_sd"), lambda x, ms: F.when(
         ms["_sd"].isNull() | (ms["_sd"] == 0), F.lit(0.0)).otherwise((x - ms["_m"]) / ms["_sd"]))
