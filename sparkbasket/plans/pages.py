@@ -221,7 +221,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_scores(pages: DataFrame) -> DataFrame:
     """Pages whose first cell (quotes removed) is a number: page_id, score, label."""
-    score = decimal_number(strip_quotes(F.col("cells")[0]))
+    score = decimal_number(strip_quotes(F.get(F.col("cells"), 0)))
     return pages.select("page_id", score.alias("score"), F.col("label").cast("double").alias("label")).where(
         F.col("score").isNotNull())
 
