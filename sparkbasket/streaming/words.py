@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..sources.tables import is_directory
 from ..sources.workspace import fresh_folder
 
 BATCH_INTERVAL = "4 seconds"
@@ -136,9 +137,18 @@ def start_line_copy(stream: DataFrame, sink: str, checkpoint: str, trigger: dict
 
 # -- jobs over the chat table -----------------------------------------------------------------------
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream the parquet table ``{data_dir}/{name}.parquet``: a folder of part files is watched
+    for new parts; a single file is picked out of its folder by name."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    if is_directory(spark, path):
+        return stream_table(spark, path, schema)
+    return stream_table(spark, data_dir, schema, file_glob=f"{name}.parquet")
+
+
 def _chat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/chat_lines.parquet").schema
-    return stream_table(spark, data_dir, schema, file_glob="chat_lines.parquet")
+    return table_stream(spark, data_dir, "chat_lines")
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

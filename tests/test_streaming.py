@@ -89,3 +89,12 @@ def test_line_stream_restart_reads_only_new_files(spark, tmp_path):
     (folder / "2.txt").write_text("three\n", encoding="utf-8")
     second = sorted(r.value for r in W.read_line_stream(spark, str(folder), work).collect())
     assert second == ["one", "three", "two"]
+
+
+def test_table_stream_reads_a_folder_table(spark, sf0001):
+    folder = fresh_folder(spark, "chat-folder")
+    chat = spark.read.parquet(f"{sf0001}/chat_lines.parquet")
+    chat.repartition(3).write.parquet(f"{folder}/chat_lines.parquet")
+    counts = W.stream_word_counts(spark, folder)
+    expected = [tuple(r) for r in W.batch_word_counts(chat).collect()]
+    assert_same_rows([tuple(r) for r in counts.collect()], expected)
