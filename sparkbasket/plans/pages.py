@@ -8,6 +8,7 @@ Features are the 22 raw cells with all double quotes removed, the missing-value
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ..operators.features import add_one_hot, assemble, clamp_non_negative, inde
 from ..operators.metrics import accuracy, curve_areas
 from ..operators.splits import train_test_split
 from ..sources.tables import read_table
+from ..sources.workspace import materialize
 
 FEATURE_COUNT = 22
 MODEL_NAMES = ["logistic", "svm", "naive_bayes", "decision_tree"]
@@ -185,36 +187,50 @@ def train_page_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and curve areas of four classifiers, each trained and evaluated on all usable pages
-    with hard predictions as scores (naive Bayes on clamped features)."""
-    points = page_points(spark, data_dir)
-    clamped = points.withColumn("features", clamp_non_negative(F.col("features")))
-    models = {
-        "logistic": (train_logistic(points, 10), points),
-        "svm": (train_svm(points, 10, 0.01), points),
-        "naive_bayes": (train_naive_bayes(clamped, 1.0), clamped),
-        "decision_tree": (train_decision_tree(points, 5, "entropy"), points),
-    }
-    predictions = None
-    for name in MODEL_NAMES:
-        model, data = models[name]
-        rows = predict_labels(model, data).withColumn("model", F.lit(name))
-        predictions = rows if predictions is None else predictions.unionByName(rows)
-    # All four models are evaluated by one grouped metric job.
-    return evaluate_predictions(predictions, by=["model"]).select("model", "accuracy", "area_pr", "area_roc")
+    with hard predictions as scores (naive Bayes on clamped features).
+
+    The parsed pages are persisted while the four models train and are scored, and the four-row
+    result is written to the shared folder before they are released.
+    """
+    points = page_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clamped = points.withColumn("features", clamp_non_negative(F.col("features")))
+        models = {
+            "logistic": (train_logistic(points, 10), points),
+            "svm": (train_svm(points, 10, 0.01), points),
+            "naive_bayes": (train_naive_bayes(clamped, 1.0), clamped),
+            "decision_tree": (train_decision_tree(points, 5, "entropy"), points),
+        }
+        predictions = None
+        for name in MODEL_NAMES:
+            model, data = models[name]
+            rows = predict_labels(model, data).withColumn("model", F.lit(name))
+            predictions = rows if predictions is None else predictions.unionByName(rows)
+        # All four models are evaluated by one grouped metric job.
+        result = evaluate_predictions(predictions, by=["model"]).select("model", "accuracy", "area_pr", "area_roc")
+        return materialize(result, "classifier_comparison")
+    finally:
+        points.unpersist()
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curve areas of logistic regression on raw, standardized, and standardized-plus-category
     features, each model evaluated on its own features with hard predictions."""
     pages = _pages(spark, data_dir)
-    raw = usable_pages(pages).select("page_id", "label", "features")
-    scaled = standardize(raw, "features")
-    with_category = standardize(assembled_features(pages), "features")
-    predictions = None
-    for name, data in [("raw", raw), ("standardized", scaled), ("standardized_with_category", with_category)]:
-        rows = predict_labels(train_logistic(data, 10), data).withColumn("feature_set", F.lit(name))
-        predictions = rows if predictions is None else predictions.unionByName(rows)
-    return evaluate_predictions(predictions, by=["feature_set"]).select("feature_set", "accuracy", "area_pr", "area_roc")
+    raw = usable_pages(pages).select("page_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    with_category = standardize(assembled_features(pages), "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaled = standardize(raw, "features")
+        predictions = None
+        for name, data in [("raw", raw), ("standardized", scaled), ("standardized_with_category", with_category)]:
+            rows = predict_labels(train_logistic(data, 10), data).withColumn("feature_set", F.lit(name))
+            predictions = rows if predictions is None else predictions.unionByName(rows)
+        result = evaluate_predictions(predictions, by=["feature_set"]).select(
+            "feature_set", "accuracy", "area_pr", "area_roc")
+        return materialize(result, "feature_set_comparison")
+    finally:
+        raw.unpersist()
+        with_category.unpersist()
 
 
 # -- category-score baseline -----------------------------------------------------------------------
