@@ -1,5 +1,6 @@
-"""Command line: ``python -m sparkbasket list`` or
-``python -m sparkbasket run JOB --data DIR [--out PATH] [--show N] [--master URL]``."""
+"""Command line: ``python -m sparkbasket list``,
+``python -m sparkbasket run JOB --data DIR [--out PATH] [--show N] [--master URL]`` or
+``python -m sparkbasket explain JOB --data DIR [--master URL]``."""
 
 from __future__ import annotations
 
@@ -20,6 +21,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result here as parquet")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[*]")
+    explain = sub.add_parser("explain", help="print a job's physical plan")
+    explain.add_argument("job")
+    explain.add_argument("--data", required=True, help="folder holding one {table}.parquet per table")
+    explain.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[*]")
     args = parser.parse_args(argv)
 
     jobs = catalogue()
@@ -32,6 +37,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = build_session(args.master) if args.master else build_session()
     result = jobs[args.job](spark, args.data)
+    if args.command == "explain":
+        result.explain("formatted")
+        return
     if args.out:
         result.write.parquet(args.out)
     if args.show or not args.out:

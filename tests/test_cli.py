@@ -13,3 +13,8 @@ def test_catalogue_lists_callable_documented_jobs(capsys):
 def test_cli_runs_a_job(spark, sf0001, capsys, tmp_path):
     main(["run", "purchase_count_total", "--data", sf0001, "--out", str(tmp_path / "out"), "--show", "1"])
     assert spark.read.parquet(str(tmp_path / "out")).collect()[0].n > 0
+
+
+def test_cli_explains_a_job(spark, sf0001, capsys):
+    main(["explain", "ratings_lookup_by_user", "--data", sf0001])
+    assert "PushedFilters" in capsys.readouterr().out
