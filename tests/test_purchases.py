@@ -1,7 +1,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkbasket.plans import purchases as P
 from conftest import assert_matches_sql, assert_same_rows
