@@ -34,7 +34,7 @@ _MODULES = {
     "identity": (identity, ["account_backfill", "account_role_counts", "project_transactions", "first_rows_by_key",
                             "transaction_state_join", "fsm_state_counts", "image_scan_by_step", "image_type_summary",
                             "transaction_image_copy", "client_config_json", "config_entry_put", "config_defaults",
-                            "upsert_client_configs"]),
+                            "upsert_client_configs", "orphan_sessions", "conflicting_images"]),
     "streams": (words, ["chat_words", "stream_word_counts", "stream_preview", "stream_word_totals"]),
 }
 

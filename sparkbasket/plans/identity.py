@@ -112,8 +112,28 @@ def fsm_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("_sessions"), F.lit(0)).cast("long").alias("n_sessions"))
 
 
+def orphan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session environment rows whose transaction id matches no transaction (an anti-join), to
+    chase environments recorded for transactions that were never stored."""
+    env = read_table(spark, data_dir, "transaction_env")
+    tx = read_table(spark, data_dir, "transactions").select("transaction_id")
+    return env.join(tx, "transaction_id", "left_anti").select(
+        "transaction_id", "session_token", "device", "client_ip", "recorded_at")
+
+
 # -- images -------------------------------------------------------------------------------------
 
+def conflicting_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image keys (transaction_id, step_no) stored more than once with different payloads or
+    types: the rows a keyed copy has to choose between."""
+    images = read_table(spark, data_dir, "transaction_images")
+    per_key = images.groupBy("transaction_id", "step_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(F.coalesce(F.sha2(F.col("image"), 256), F.lit("null"))).alias("payloads"),
+        F.count_distinct(F.coalesce(F.col("image_type"), F.lit("\u0000null"))).alias("types"))
+    return per_key.where((F.col("payloads") > 1) | (F.col("types") > 1))
+
+
 def image_scan_by_step(spark: SparkSession, data_dir: str, step_no: int = 1) -> DataFrame:
     """Images of one step: the predicate and the three columns are pushed into the parquet scan."""
     return scan_table(spark, f"{data_dir.rstrip('/')}/transaction_images.parquet",
@@ -273,3 +293,16 @@ UPSERT_CONFIGS_SQL = """
 SELECT client_id, max(version) AS version, arg_max_null(config, version) AS config
 FROM client_configs WHERE client_id IS NOT NULL GROUP BY client_id
 """
+
+ORPHAN_SESSIONS_SQL = """
+SELECT e.transaction_id, e.session_token, e.device, e.client_ip, e.recorded_at
+FROM transaction_env e ANTI JOIN transactions t ON e.transaction_id = t.transaction_id
+"""
+
+CONFLICTING_IMAGES_SQL = """
+SELECT transaction_id, step_no, count(*)::BIGINT AS copies,
+       count(DISTINCT coalesce(sha256(image), 'null'))::BIGINT AS payloads,
+       count(DISTINCT coalesce(image_type, chr(0) || 'null'))::BIGINT AS types
+FROM transaction_images GROUP BY transaction_id, step_no
+HAVING count(DISTINCT coalesce(sha256(image), 'null')) > 1 OR count(DISTINCT coalesce(image_type, chr(0) || 'null')) > 1
+"""

@@ -11,6 +11,8 @@ from sparkbasket.sources.workspace import fresh_folder
 from conftest import assert_matches_sql, assert_same_rows
 
 CASES = [
+    (I.orphan_sessions, I.ORPHAN_SESSIONS_SQL),
+    (I.conflicting_images, I.CONFLICTING_IMAGES_SQL),
     (I.account_backfill, I.ACCOUNT_BACKFILL_SQL),
     (I.account_role_counts, I.ACCOUNT_ROLE_COUNTS_SQL),
     (I.project_transactions, I.PROJECT_TRANSACTIONS_SQL),
