@@ -89,3 +89,14 @@ def test_hot_user_holdout_and_top_ratings_match_brute_force(spark):
         rated = sorted((r for r in rs if r[2] is not None), key=lambda r: (-r[2], -r[3], r[1]))[:10]
         mine = sorted((r for r in top if r.user_id == u), key=lambda r: r.rank)
         assert [(r.item_id, r.rating, r.ts) for r in mine] == [(r[1], r[2], r[3]) for r in rated]
+
+
+def test_distinct_per_group_splits_heavy_and_light_groups(spark):
+    from sparkbasket.operators.aggregate import distinct_per_group
+    # made-up rows: group 1 is heavy (3,000 distinct values), the others are light
+    rows = [(1, u) for u in range(3000)] * 2 + [(g, u) for g in range(2, 40) for u in range(g)] + [(99, None)]
+    df = spark.createDataFrame(rows, "g long, u long")
+    out = {r.g: r.n for r in distinct_per_group(df, "g", "u", "n", min_heavy_rows=1000).collect()}
+    assert set(out) == {1, 99} | set(range(2, 40))
+    assert abs(out[1] - 3000) <= 0.05 * 3000
+    assert all(out[g] == g for g in range(2, 40)) and out[99] == 0
