@@ -12,8 +12,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes,
                                        NaiveBayesModel)
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,27 @@ def train_decision_tree(df: DataFrame, max_depth: int = 5, impurity: str = "entr
                                   seed=seed).fit(with_vectors(df))
 
 
+def train_multinomial(training: DataFrame, tokens: str, label: str, vocabulary: Sequence[str],
+                      max_iter: int = 100, prediction: str = "predicted") -> PipelineModel:
+    """Multinomial logistic regression over the binary bag of ``tokens`` (repeats count once,
+    tokens outside ``vocabulary`` are ignored), returned as a prediction pipeline that holds the
+    vocabulary, the coefficients and the class labels and adds ``prediction`` as a label string.
+
+    Classes are the distinct non-null ``label`` values of ``training`` in code-point order; rows
+    with a null label are not used.
+    """
+    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol=tokens, outputCol="_bag",
+                                                      binary=True)
+    labelled = training.where(F.col(label).isNotNull())
+    indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc",
+                            handleInvalid="skip").fit(labelled)
+    train = indexer.transform(vectorizer.transform(labelled))
+    model = LogisticRegression(featuresCol="_bag", labelCol="_label", family="multinomial", maxIter=max_iter,
+                               regParam=0.0).fit(train)
+    to_label = IndexToString(inputCol="prediction", outputCol=prediction, labels=indexer.labels)
+    return PipelineModel(stages=[vectorizer, model, to_label])
+
+
 def predict_labels(model, df: DataFrame, keep: Sequence[str] = ("page_id", "label")) -> DataFrame:
     """Hard 0/1 predictions of a fitted model: ``keep`` columns plus ``prediction``."""
     return model.transform(with_vectors(df)).select(*keep, F.col("prediction").cast("double"))

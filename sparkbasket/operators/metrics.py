@@ -60,3 +60,18 @@ def curve_areas(df: DataFrame, score: Column | str, label: Column | str, positiv
         *keys,
         F.when((P > 0) & (N > 0), F.col("A") / (2 * P * N)).alias("area_roc"),
         F.when(P > 0, F.col("B") / (2 * P)).alias("area_pr"))
+
+
+def area_under_roc(df: DataFrame, score: Column | str, label: Column | str, positive: float = 1.0) -> DataFrame:
+    """One row: area_roc of ``score`` (see ``curve_areas``)."""
+    return curve_areas(df, score, label, positive).select("area_roc")
+
+
+def area_under_pr(df: DataFrame, score: Column | str, label: Column | str, positive: float = 1.0) -> DataFrame:
+    """One row: area_pr of ``score`` (see ``curve_areas``)."""
+    return curve_areas(df, score, label, positive).select("area_pr")
+
+
+def multiclass_precision(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """One row: n and the overall precision of single-label predictions, which equals accuracy."""
+    return accuracy(df, prediction, label).withColumnRenamed("accuracy", "precision")

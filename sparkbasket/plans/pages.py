@@ -17,7 +17,7 @@ from ..operators.aggregate import column_stats
 from ..operators.classification import (coefficients_table, logistic_gradient_descent as descend, predict_labels,
                                         train_decision_tree, train_logistic, train_naive_bayes, train_svm)
 from ..operators.features import add_one_hot, assemble, clamp_non_negative, index_values, standardize
-from ..operators.metrics import accuracy, curve_areas
+from ..operators.metrics import accuracy, area_under_pr, area_under_roc, curve_areas
 from ..operators.splits import train_test_split
 from ..sources.tables import read_table
 from ..sources.workspace import materialize
@@ -257,12 +257,12 @@ def score_accuracy(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
 
 def score_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the raw category score."""
-    return curve_areas(category_scores(_pages(spark, data_dir)), "score", "label").select("area_roc")
+    return area_under_roc(category_scores(_pages(spark, data_dir)), "score", "label")
 
 
 def score_pr_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the precision-recall curve of the raw category score."""
-    return curve_areas(category_scores(_pages(spark, data_dir)), "score", "label").select("area_pr")
+    return area_under_pr(category_scores(_pages(spark, data_dir)), "score", "label")
 
 
 # Reference SQL (DuckDB) over labeled_pages, used by the tests.

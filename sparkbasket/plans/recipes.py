@@ -9,15 +9,14 @@ receives it as its feature space (a model parameter, like its coefficients).
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ..operators.aggregate import profile_token_sets
+from ..operators.classification import train_multinomial
 from ..operators.features import build_vocabulary, multi_hot_positions
-from ..operators.metrics import accuracy
+from ..operators.metrics import multiclass_precision
 from ..operators.splits import weighted_split
 from ..sources.models import load_model, persist_model
 from ..sources.tables import read_table
@@ -75,24 +74,12 @@ def recipe_weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_cuisine_model(recipes: DataFrame, training: DataFrame, max_iter: int = 100) -> PipelineModel:
     """Fit the cuisine classifier and return it as a prediction pipeline holding its vocabulary
     (binary bag of ingredients over the code-point-sorted vocabulary of ``recipes``), the
-    multinomial logistic regression, and the class labels.
-
-    Classes are the distinct cuisines of the labelled training rows, in code-point order; a training
-    row whose label is not one of them is rejected.
-    """
+    multinomial logistic regression, and the class labels (the cuisines of the labelled training
+    rows, in code-point order)."""
     # The vocabulary is the model's feature space (one coefficient column per entry): model-sized.
     vocabulary = [r.ingredient for r in build_vocabulary(recipes, "ingredients", "ingredient", "position")
                   .orderBy("position").select("ingredient").collect()]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="ingredients", outputCol="bag",
-                                                      binary=True)
-    labelled = training.where(F.col("cuisine").isNotNull())
-    indexer = StringIndexer(inputCol="cuisine", outputCol="label", stringOrderType="alphabetAsc",
-                            handleInvalid="skip").fit(labelled)
-    train = indexer.transform(vectorizer.transform(labelled))
-    model = LogisticRegression(featuresCol="bag", labelCol="label", family="multinomial", maxIter=max_iter,
-                               regParam=0.0).fit(train)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel(stages=[vectorizer, model, to_label])
+    return train_multinomial(training, "ingredients", "cuisine", vocabulary, max_iter, prediction="predicted")
 
 
 def _split_recipes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -117,8 +104,7 @@ def cuisine_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cuisine_model_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows and overall precision (the share predicted correctly)."""
-    predictions = cuisine_classifier(spark, data_dir)
-    return accuracy(predictions, "predicted", "cuisine").select("n", F.col("accuracy").alias("precision"))
+    return multiclass_precision(cuisine_classifier(spark, data_dir), "predicted", "cuisine")
 
 
 def save_cuisine_model(model: PipelineModel, path: str) -> PipelineModel:
