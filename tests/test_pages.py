@@ -136,3 +136,21 @@ def test_grouped_areas_equal_separate_areas(spark):
         one = curve_areas(df.where(F.col("g") == g), "s", "label").collect()[0]
         assert grouped[g] == pytest.approx((one.area_roc, one.area_pr)) if one.area_roc is not None else \
             grouped[g] == (None, None)
+
+
+def test_classifiers_learn_separable_data(spark):
+    import random
+    from sparkbasket.operators.classification import (predict_labels, train_decision_tree, train_logistic,
+                                                       train_naive_bayes, train_svm)
+    rng = random.Random(2)
+    # made-up points: class 1 has a large first feature, class 0 a large second feature
+    rows = []
+    for i in range(300):
+        y = float(i % 2)
+        a, b = (rng.uniform(3, 5), rng.uniform(0, 1)) if y else (rng.uniform(0, 1), rng.uniform(3, 5))
+        rows.append((i, [a, b], y))
+    df = spark.createDataFrame(rows, "page_id long, features array<double>, label double")
+    for train in (lambda d: train_logistic(d, 10), lambda d: train_svm(d, 10, 0.01),
+                  lambda d: train_naive_bayes(d, 1.0), lambda d: train_decision_tree(d, 5)):
+        out = predict_labels(train(df), df).collect()
+        assert sum(r.prediction == r.label for r in out) / len(out) > 0.95

@@ -72,3 +72,25 @@ def test_json_reader_native_layouts(spark, tmp_path):
     (lines / "b.json").write_text("\n".join(json.dumps(r, ensure_ascii=False) for r in rows) + "\n{oops\n")
     good, bad = C.read_recipe_files(spark, str(lines), layout="lines")
     assert [(r.recipe_id, r.ingredients) for r in good.collect()] == [(1, ["café"])] and bad.count() == 2
+
+
+def test_multinomial_trainer_held_out_accuracy(spark):
+    import random
+    from sparkbasket.operators.classification import train_multinomial
+    rng = random.Random(11)
+    # made-up baskets: each class has its own signal tokens plus shared noise tokens
+    signal = {"alpha": ["a1", "a2", "a3"], "beta": ["b1", "b2", "b3"], "gamma": ["g1", "g2", "g3"]}
+    noise = ["salt", "water", "oil", "x", "y"]
+
+    def basket(c):
+        return rng.sample(signal[c], 2) + rng.sample(noise, 3) + [rng.choice(noise)]
+
+    rows = [(i, c, basket(c)) for i, c in enumerate(rng.choice(list(signal)) for _ in range(400))]
+    rows += [(1000, None, ["a1", "salt"])]
+    df = spark.createDataFrame(rows, "id long, label string, tokens array<string>")
+    train, test = df.where("id % 4 <> 0"), df.where("id % 4 = 0 AND label IS NOT NULL")
+    vocab = sorted({t for _, _, ts in rows for t in ts})
+    model = train_multinomial(train, "tokens", "label", vocab, max_iter=50)
+    out = model.transform(test).select("label", "predicted").collect()
+    assert sum(r.label == r.predicted for r in out) / len(out) > 0.9
+    assert {r.predicted for r in out} <= set(signal)
