@@ -26,22 +26,25 @@ PURCHASE_SCHEMA = StructType([
 def purchase_summary(purchases: DataFrame) -> DataFrame:
     """One row: n_purchases, n_buyers, revenue, top_product, top_purchases.
 
-    The per-product aggregate (rows and cents per product) yields the row count, the revenue and the
-    most purchased product (most rows, ties to the smallest string) in a single pass; the distinct
-    buyer count is a second aggregate.  Both are global aggregates of exactly one row, joined on a
-    constant key.
+    One scan feeds one aggregation over two grouping sets, (product) and (buyer): the product
+    groups carry rows and cents per product, and the buyer groups are the distinct buyers.  A final
+    one-row aggregate over those groups gives the totals and the most purchased product (most
+    rows, ties to the smallest string).  Both grouping sets are aggregated map-side first, so a hot
+    product or buyer costs one partial row per task.
     """
-    per_product = purchases.groupBy("product").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(cents("cost")).alias("c"))
-    totals = per_product.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_purchases"),
-        (F.coalesce(F.sum("c"), F.lit(0)).cast("double") / F.lit(100.0)).alias("revenue"),
-        F.min_by("product", F.struct((-F.col("n")).alias("neg_n"), F.col("product"))).alias("top_product"),
-        F.max("n").alias("top_purchases"),
-    ).withColumn("_one", F.lit(1))
-    buyers = purchases.agg(F.count_distinct("buyer").alias("n_buyers")).withColumn("_one", F.lit(1))
-    return totals.join(F.broadcast(buyers), "_one").select(
-        "n_purchases", "n_buyers", "revenue", "top_product", F.col("top_purchases").cast("long"))
+    groups = purchases.groupingSets([["product"], ["buyer"]], "product", "buyer").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents("cost")).alias("c"), F.grouping_id().alias("_set"))
+    is_product = F.col("_set") == 1
+    is_buyer = (F.col("_set") == 2) & F.col("buyer").isNotNull()
+    product_n = F.when(is_product, F.col("n"))
+    return groups.agg(
+        F.coalesce(F.sum(product_n), F.lit(0)).cast("long").alias("n_purchases"),
+        F.count(F.when(is_buyer, F.lit(1))).alias("n_buyers"),
+        (F.coalesce(F.sum(F.when(is_product, F.col("c"))), F.lit(0)).cast("double") / F.lit(100.0)).alias("revenue"),
+        F.min_by(F.col("product"), F.when(is_product, F.struct((-F.col("n")).alias("neg_n"), F.col("product"))))
+        .alias("top_product"),
+        F.max(product_n).cast("long").alias("top_purchases"),
+    )
 
 
 def purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:

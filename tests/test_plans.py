@@ -27,7 +27,6 @@ def test_top_k_per_user_limits_before_the_shuffle(spark, sf001):
 
 def test_report_aggregates_map_side_and_reads_needed_columns(spark, sf001):
     plan = _plan(purchases.purchase_report(spark, sf001))
-    assert "partial_count" in plan and "partial_sum" in plan
-    assert "ReadSchema: struct<product:string,cost:double>" in plan
-    assert "ReadSchema: struct<buyer:string>" in plan
+    assert "partial_count" in plan and "partial_sum" in plan and "Expand" in plan
+    assert plan.count("ReadSchema") == 1 and "ReadSchema: struct<buyer:string,product:string,cost:double>" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
