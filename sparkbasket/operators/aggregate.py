@@ -116,10 +116,16 @@ def column_stats(df: DataFrame, vector_col: str, position: str = "position") ->
 
 def profile_token_sets(df: DataFrame, tokens: str, label: str) -> DataFrame:
     """One row: distinct tokens over all lists (compared exactly), rows, and distinct non-null
-    labels.  Empty lists add no tokens."""
-    n_tokens = df.select(F.explode(tokens).alias("_t")).agg(F.count_distinct("_t").alias("n_tokens"))
-    rest = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(label).alias("n_labels"))
-    return n_tokens.withColumn("_one", F.lit(1)).join(rest.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    labels.  Empty lists add no tokens.
+
+    One scan: each row is exploded into its tokens (a row with an empty or null list keeps one row
+    with a null token), so the first position counts the rows.
+    """
+    exploded = df.select(label, F.posexplode_outer(tokens).alias("_pos", "_t"))
+    return exploded.agg(
+        F.count_distinct("_t").alias("n_tokens"),
+        F.count(F.when(F.col("_pos").isNull() | (F.col("_pos") == 0), F.lit(1))).alias("n_rows"),
+        F.count_distinct(label).alias("n_labels"))
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], **named: Column) -> DataFrame:

@@ -116,3 +116,11 @@ def test_record_readers_drop_windows_line_ends(spark, tmp_path):
     assert sorted(tuple(r) for r in good.collect()) == [(1, "a, b", "x"), (2, "c", "y")] and bad.count() == 0
     cells = [r.cells for r in T.read_csv_cells(spark, str(tmp_path / "w.csv")).collect()]
     assert ["1", "a, b", "x"] in cells
+
+
+def test_token_profile_counts_rows_with_empty_lists(spark):
+    from sparkbasket.operators.aggregate import profile_token_sets
+    df = spark.createDataFrame([(1, ["a", "a", "b"], "x"), (2, [], "y"), (3, None, None), (4, ["B"], "x")],
+                               "id int, tokens array<string>, label string")
+    r = profile_token_sets(df, "tokens", "label").collect()[0]
+    assert (r.n_tokens, r.n_rows, r.n_labels) == (3, 4, 2)
