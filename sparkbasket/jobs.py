@@ -18,7 +18,7 @@ _MODULES = {
                               "duplicate_purchases"]),
     "ratings": (ratings, ["user_top_rated_titles", "movie_rating_summary", "latest_rating_per_pair",
                           "ratings_lookup_by_user", "attach_movie_titles", "approx_movie_raters", "ratings_sorted",
-                          "rating_kfold_splits", "rating_holdout_per_user", "genre_rating_summary"]),
+                          "rating_kfold_splits", "rating_holdout_per_user", "genre_rating_summary", "rating_changes"]),
     "recommend": (recommend, ["als_train", "als_rating_prediction", "similar_movies", "top_recommendations"]),
     "landed": (landed, ["number_cells_parse", "row_sums_stats", "dirty_number_stats", "parse_failure_count",
                         "staff_state_filter"]),

@@ -5,6 +5,7 @@ from sparkbasket.plans import ratings as R
 from conftest import assert_matches_sql
 
 CASES = [
+    (R.rating_changes, R.RATING_CHANGES_SQL),
     (R.genre_rating_summary, R.GENRE_SUMMARY_SQL),
     (R.user_top_rated_titles, R.USER_TOP_RATED_SQL),
     (R.movie_rating_summary, R.MOVIE_RATING_SUMMARY_SQL),
