@@ -6,7 +6,7 @@ sets are compared.  All orders put shingles that are known to be frequent last,
 many documents quote doesn't make them candidates.
 
 Equal sets are folded into one first.  The rest is linked in two steps, so that a large group of
-near copies never becomes all of its pairs: first each document is compared with three others of
+near copies never becomes all of its pairs: first each document is compared with two others of
 every shingle it shares, then only documents that are still in different groups are compared pair
 by pair.  No link between two groups is missed.
 """
@@ -106,10 +106,10 @@ def similar(size_a: Column, size_b: Column, shared: Column, percent: int) -> Col
 
 
 def verified(candidates: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """The links among candidate pairs ``a, b``: the filter under the second order first, then the full sets."""
-    second = sets.select("doc_id", "second")
-    sides = [second.select(F.col("doc_id").alias(s), F.col("second").alias(f"{s}_second")) for s in "ab"]
-    likely = candidates.join(sides[0], "a").join(sides[1], "b").where(F.arrays_overlap("a_second", "b_second")).select("a", "b")
+    """The links among candidate pairs ``a, b``: sizes and the filter under the second order first, then the full sets."""
+    sides = [sets.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("second").alias(f"{s}_second")) for s in "ab"]
+    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+    likely = candidates.join(sides[0], "a").join(sides[1], "b").where(alike & F.arrays_overlap("a_second", "b_second")).select("a", "b")
     likely = materialize(likely, "likely-pairs")
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(needed, "doc_id", "left_semi")
@@ -144,29 +144,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = outlines.where("n > 0").join(equal.select(F.col("keeper").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = materialize(sets, "distinct-sets")
 
-    posts = sets.select("doc_id", "n", F.explode("first").alias("shingle"))
-    one = F.struct("doc_id", "n")
-    by_hash = F.min(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", "n"))
-    hubs = (posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min(one).alias("low"), F.max(one).alias("high"), by_hash.alias("any"))
-            .where("docs > 1").select("shingle", "docs", F.array("low", "high", F.struct("any.doc_id", "any.n")).alias("hubs")))
-    hubs = materialize(hubs, "shared-shingles")
+    def pairs(df: DataFrame, other: str) -> DataFrame:
+        return df.where(F.col("doc_id") != F.col(other)).select(F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")).distinct()
 
-    def pairs(df: DataFrame, other: str, other_n: str) -> DataFrame:
-        alike = F.least("n", other_n) * 100 >= F.greatest("n", other_n) * percent
-        return df.where((F.col("doc_id") != F.col(other)) & alike).select(F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")).distinct()
-
-    met = posts.join(hubs, "shingle").select("doc_id", "n", F.explode(F.array_distinct("hubs")).alias("hub")).select("doc_id", "n", "hub.doc_id", "hub.n")
-    links = verified(pairs(met.toDF("doc_id", "n", "hub", "hub_n"), "hub", "hub_n"), docs, sets, words, percent)
+    posts = sets.select("doc_id", F.explode("first").alias("shingle"))
+    hubs = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    hubs = materialize(hubs.where("docs > 1"), "shared-shingles")
+    met = posts.join(hubs.select("shingle", "low", "high"), "shingle").select("doc_id", F.explode(F.array("low", "high")).alias("hub"))
+    links = verified(pairs(met, "hub"), docs, sets, words, percent)
 
     groups = connected_components(links)
     grouped = (posts.join(hubs.where("docs > 3").select("shingle"), "shingle").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")))
+               .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
     grouped = materialize(grouped, "grouped-shingles")
     apart = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("shingle")
     open_posts = grouped.join(apart, "shingle", "left_semi")
-    others = open_posts.select("shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
+    others = open_posts.select("shingle", F.col("doc_id").alias("other"), F.col("group").alias("other_group"))
     across = open_posts.join(others, "shingle").where("doc_id < other AND group <> other_group")
-    more = verified(pairs(across, "other", "other_n"), docs, sets, words, percent)
+    more = verified(pairs(across, "other"), docs, sets, words, percent)
 
     groups = connected_components(links.union(more)).withColumnRenamed("node", "keeper")
     members = equal.join(groups, "keeper", "left").select(*same, F.coalesce("component", "keeper").alias("component_id"))
