@@ -15,35 +15,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbasket.llm.components import connected_components
-from sparkbasket.llm.exact_dedup import normalised
 from sparkbasket.sources.tables import read_table
 from sparkbasket.sources.workspace import materialize
 
-#: Characters per shingle; lines with fewer than ``MIN_CHARS`` characters are left alone.
-SHINGLE, MIN_CHARS = 12, 20
+#: White space within a line.
+BLANKS = r"[\x20\x09\x0B-\x0D]+"
+#: A shingle is the twelve characters from the start of a word, and on to the end of the word they reach.
+SHINGLE = r"(?s)(?= (.{1,12}\S*))"
+#: Lines with fewer characters are left alone.
+MIN_CHARS = 20
 #: Lines of similarity 0.8 share at least one of so many bands with a probability of 0.999.
 BANDS, ROWS = 10, 3
 SIMILARITY = 0.8
 
 
-def shingle_at(codes: Column, at: Column) -> Column:
-    """The shingle that starts at the 0-based character ``at`` of a UTF-32 encoded line."""
-    return F.xxhash64(F.substring(codes, at * 4 + 1, F.lit(SHINGLE * 4)))
+def shingles(line: str) -> Column:
+    """The character shingles of a line whose words are parted by single spaces; together they cover all of it."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), F.col(line)), F.lit(SHINGLE), F.lit(1))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, at, key, line`` of all lines that take part; equal lines share their 128-bit ``key``."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "at", F.trim(normalised(F.col("line"))).alias("line")).where(F.length("line") >= MIN_CHARS)
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " ")  # once per text, not once per use of a line
+    lines = docs.select("doc_id", F.posexplode_outer(F.split(text, "\n")).alias("at", "line"))
+    lines = lines.select("doc_id", "at", F.trim("line").alias("line")).where(F.length("line") >= MIN_CHARS)
     return lines.select("doc_id", "at", F.unhex(F.md5("line")).alias("key"), "line")
 
 
 def band_values(lines: DataFrame) -> DataFrame:
     """``key, bands``: each distinct line's MinHash signature, hashed band by band."""
     masks = random.Random(11).sample(range(1 << 5), BANDS * ROWS)  # different leading bits: the orders hardly depend on each other
-    places = F.explode(F.sequence(F.lit(0), F.length("line") - SHINGLE))
-    hashes = (lines.select("key", F.encode("line", "UTF-32").alias("codes"), places.alias("i"))
-              .select("key", F.hash(shingle_at(F.col("codes"), F.col("i"))).alias("h")))
+    hashes = lines.select("key", F.explode_outer(shingles("line")).alias("shingle")).select("key", F.hash("shingle").alias("h"))
     signature = [F.min(F.col("h").bitwiseXOR(F.lit((m << 27) - (1 << 31)))).alias(f"m{i}") for i, m in enumerate(masks)]
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
     return hashes.groupBy("key").agg(*signature).select("key", bands.alias("bands"))
@@ -58,13 +60,9 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = materialize(lines.select("key", "line").join(needed, "key", "left_semi").dropDuplicates(["key"]), "line-texts")
 
-    def shingles(line: str) -> Column:
-        codes = F.encode(line, "UTF-32")
-        return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(line) - SHINGLE), lambda i: shingle_at(codes, i)))
-
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     both = both.where(F.least(F.length("line_a"), F.length("line_b")) >= F.greatest(F.length("line_a"), F.length("line_b")) * (SIMILARITY / 4))
-    sets = both.select("a", "b", shingles("line_a").alias("set_a"), shingles("line_b").alias("set_b"))
+    sets = both.select("a", "b", F.array_distinct(shingles("line_a")).alias("set_a"), F.array_distinct(shingles("line_b")).alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return sets.where(shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 

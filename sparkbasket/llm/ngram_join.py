@@ -76,12 +76,37 @@ def int_lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values) if values else [], kind))
 
 
-def map_sets(docs: DataFrame, words: int, fields: dict[str, type], columns_of) -> DataFrame:
-    """``doc_id`` and the ``fields`` (element types of arrays, or None for a number) that ``columns_of`` makes of shingle sets."""
+#: Ids that are needed again are marked in a broadcast array of so many bits (4 MB).
+ID_BITS = 1 << 25
+
+
+def id_bit(doc_id: Column | str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(ID_BITS)) + 1
+
+
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """The bit array in which every ``doc_id`` of ``ids`` has its bit set, 32,768 bits per row of Spark's bitmaps."""
+    bits = ids.select(id_bit("doc_id").alias("bit"))
+    rows = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    marks = np.zeros((ID_BITS // 32768, 4096), np.uint8)
+    for row in rows.collect():
+        marks[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return marks.reshape(-1)
+
+
+def map_sets(docs: DataFrame, words: int, fields: dict[str, type], columns_of, needed: DataFrame | None = None) -> DataFrame:
+    """``doc_id`` and the ``fields`` (element types of arrays, or None for a number) that ``columns_of`` makes of shingle sets.
+
+    With ``needed``, only for its ids and a few that share their bits: no text is shuffled to find them.
+    """
+    marks = docs.sparkSession.sparkContext.broadcast(marked_ids(needed)) if needed is not None else None
     schema = StructType([docs.schema["doc_id"], *(StructField(n, ArrayType(t()) if t else LongType()) for n, t in fields.items())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if marks is not None:
+                bits = batch.column("bit").to_numpy() - 1
+                batch = batch.filter(pa.array((marks.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)))
             at = 0
             for part in chunks([t or "" for t in batch.column("text").to_pylist()], CHUNK_BYTES):
                 made = columns_of(list(shingle_sets(part, words)))
@@ -90,7 +115,7 @@ def map_sets(docs: DataFrame, words: int, fields: dict[str, type], columns_of) -
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), *arrays], ["doc_id", *fields])
                 at += len(part)
 
-    return docs.select("doc_id", "text").mapInArrow(work, schema)
+    return docs.select("doc_id", "text", id_bit("doc_id").alias("bit")).mapInArrow(work, schema)
 
 
 def frequent_shingles(docs: DataFrame, words: int, counted: int) -> np.ndarray:
@@ -111,9 +136,9 @@ def verified(candidates: DataFrame, docs: DataFrame, sets: DataFrame, words: int
     alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
     likely = candidates.join(sides[0], "a").join(sides[1], "b").where(alike & F.arrays_overlap("a_second", "b_second")).select("a", "b")
     likely = materialize(likely, "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(needed, "doc_id", "left_semi")
-    full = materialize(map_sets(texts, words, {"shingles": LongType}, lambda sets: [[s.view(np.int64) for s in sets]]), "shingle-sets")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    full = map_sets(docs, words, {"shingles": LongType}, lambda sets: [[s.view(np.int64) for s in sets]], needed)
+    full = materialize(full, "shingle-sets").dropDuplicates(["doc_id"])
     sides = [full.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"{s}_all")) for s in "ab"]
     both = likely.join(sides[0], "a").join(sides[1], "b")
     shared = F.size(F.array_intersect("a_all", "b_all"))
