@@ -137,10 +137,16 @@ def verified(candidates: DataFrame, docs: DataFrame, sets: DataFrame, words: int
     likely = candidates.join(sides[0], "a").join(sides[1], "b").where(alike & F.arrays_overlap("a_second", "b_second")).select("a", "b")
     likely = materialize(likely, "likely-pairs")
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    full = map_sets(docs, words, {"shingles": LongType}, lambda sets: [[s.view(np.int64) for s in sets]], needed)
-    full = materialize(full, "shingle-sets").dropDuplicates(["doc_id"])
+    both_forms = lambda sets: [[np.unique(short(s)) for s in sets], [s.view(np.int64) for s in sets]]
+    full = materialize(map_sets(docs, words, {"forms": IntegerType, "shingles": LongType}, both_forms, needed), "shingle-sets")
+    # The 32-bit forms travel first, with room for those that coincide; only what passes is compared in full.
+    sizes = full.select("doc_id", F.size("shingles").alias("n"), "forms").dropDuplicates(["doc_id"])
+    sides = [sizes.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("forms").alias(f"{s}_forms")) for s in "ab"]
+    at_most = F.size(F.array_intersect("a_forms", "b_forms")) + F.col("a_n") - F.size("a_forms")
+    close = likely.join(sides[0], "a").join(sides[1], "b").where(similar(F.col("a_n"), F.col("b_n"), at_most, percent)).select("a", "b")
+    close = materialize(close, "close-pairs")
     sides = [full.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"{s}_all")) for s in "ab"]
-    both = likely.join(sides[0], "a").join(sides[1], "b")
+    both = close.join(sides[0], "a").join(sides[1], "b")
     shared = F.size(F.array_intersect("a_all", "b_all"))
     return materialize(both.where(similar(F.size("a_all"), F.size("b_all"), shared, percent)).select("a", "b"), "links")
 

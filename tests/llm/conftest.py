@@ -1,0 +1,27 @@
+"""Small made-up documents for the text operators, odd rows included."""
+
+import random
+
+import pytest
+
+DOC_SCHEMA = "doc_id long, text string, lang string, spans string, n long"
+
+
+def prose(seed: int, words: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(words))
+
+
+@pytest.fixture(scope="session")
+def odd_docs(spark):
+    """Null, empty, blank, very long and repeated texts, with columns whose names operators use themselves."""
+    base = prose(1, 120)
+    texts = {1: None, 2: "", 3: " \t\n ", 4: base, 5: base.replace(" ", "  "), 6: base + " tail", 7: prose(2, 30_000), 8: "é漢😀" * 50_000,
+             9: base.upper(), 10: "two words", 11: "TWO  words", 12: None, 13: prose(3, 4) + "\n" + prose(1, 120)}
+    rows = [(i, t, "en", "x", i) for i, t in texts.items()]
+    return spark.createDataFrame([*rows, rows[3], (None, "no id here at all", None, None, None)], DOC_SCHEMA).repartition(3)
+
+
+@pytest.fixture(scope="session")
+def no_docs(spark):
+    return spark.createDataFrame([], DOC_SCHEMA)
