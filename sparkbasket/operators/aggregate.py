@@ -41,27 +41,14 @@ def approx_count_unique(df: DataFrame, col: str, name: str, rsd: float = 0.01) -
     return df.agg(F.approx_count_distinct(F.col(col), rsd).cast("double").alias(name))
 
 
-def distinct_per_group(df: DataFrame, group: str, col: str, name: str, rsd: float = 0.01,
-                       min_heavy_rows: int = 10_000, max_heavy_groups: int = 100_000) -> DataFrame:
-    """Per ``group``, the number of distinct ``col`` values: estimated with HyperLogLog++ for heavy
-    groups, counted exactly for all others.
-
-    A HyperLogLog++ buffer is a fixed ~12 KB per group and task at ``rsd`` 0.01, which only pays
-    off for groups with many rows; for a long tail of small groups the exact (group, value) pairs
-    are far smaller.  A first pass counts rows per group (a map-side partial aggregate); groups
-    with more than ``max(min_heavy_rows, rows / max_heavy_groups)`` rows are heavy.  There are at
-    most ``max_heavy_groups`` of them by construction, so their ids are broadcast to split the rows
-    between the two aggregates.
+def approx_distinct_per_group(df: DataFrame, group: str, col: str, name: str, log2_slots: int = 14) -> DataFrame:
+    """Per ``group``, an estimate of its number of distinct ``col`` values, in one scan and one shuffle.
+
+    Sketches grow with their group up to ``2 ** log2_slots`` slots, so many small groups stay cheap;
+    at 14 the relative standard deviation is below 1%.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-    total = sizes.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("t")).first()["t"]
-    threshold = max(min_heavy_rows, total // max_heavy_groups)
-    heavy = sizes.where(F.col("_rows") > threshold).select(group)
-    estimated = df.join(F.broadcast(heavy), group, "left_semi").groupBy(group).agg(
-        F.approx_count_distinct(col, rsd).cast("double").alias(name))
-    exact = df.join(F.broadcast(heavy), group, "left_anti").groupBy(group).agg(
-        F.count_distinct(col).cast("double").alias(name))
-    return estimated.unionByName(exact)
+    sketch = F.hll_sketch_agg(col, log2_slots)
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name))
 
 
 def sum_column(df: DataFrame, col: str, name: str = "revenue") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes,
                                        NaiveBayesModel)
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,19 +105,20 @@ def train_decision_tree(df: DataFrame, max_depth: int = 5, impurity: str = "entr
 
 
 def train_multinomial(training: DataFrame, tokens: str, label: str, vocabulary: Sequence[str],
-                      max_iter: int = 100, prediction: str = "predicted") -> PipelineModel:
+                      max_iter: int = 100, prediction: str = "predicted", classes: Sequence[str] | None = None) -> PipelineModel:
     """Multinomial logistic regression over the binary bag of ``tokens`` (repeats count once,
     tokens outside ``vocabulary`` are ignored), returned as a prediction pipeline that holds the
     vocabulary, the coefficients and the class labels and adds ``prediction`` as a label string.
 
-    Classes are the distinct non-null ``label`` values of ``training`` in code-point order; rows
-    with a null label are not used.
+    ``classes`` are all class labels the model knows, some perhaps without a training row; by default
+    the distinct ones of ``training``.  They stand in code-point order.  Rows with a null label or an
+    unknown one (see ``unknown_labels``) are not used.
     """
     vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol=tokens, outputCol="_bag",
                                                       binary=True)
     labelled = training.where(F.col(label).isNotNull())
-    indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc",
-                            handleInvalid="skip").fit(labelled)
+    classes = sorted(classes if classes is not None else (r[0] for r in labelled.select(label).distinct().collect()))
+    indexer = StringIndexerModel.from_labels(classes, inputCol=label, outputCol="_label", handleInvalid="skip")
     train = indexer.transform(vectorizer.transform(labelled))
     model = LogisticRegression(featuresCol="_bag", labelCol="_label", family="multinomial", maxIter=max_iter,
                                regParam=0.0).fit(train)
@@ -125,6 +126,11 @@ def train_multinomial(training: DataFrame, tokens: str, label: str, vocabulary:
     return PipelineModel(stages=[vectorizer, model, to_label])
 
 
+def unknown_labels(training: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
+    """The training rows that are set aside because their label is none of ``classes``."""
+    return training.where(F.col(label).isNotNull() & ~F.col(label).isin(list(classes)))
+
+
 def predict_labels(model, df: DataFrame, keep: Sequence[str] = ("page_id", "label")) -> DataFrame:
     """Hard 0/1 predictions of a fitted model: ``keep`` columns plus ``prediction``."""
     return model.transform(with_vectors(df)).select(*keep, F.col("prediction").cast("double"))

@@ -74,12 +74,13 @@ def recipe_weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_cuisine_model(recipes: DataFrame, training: DataFrame, max_iter: int = 100) -> PipelineModel:
     """Fit the cuisine classifier and return it as a prediction pipeline holding its vocabulary
     (binary bag of ingredients over the code-point-sorted vocabulary of ``recipes``), the
-    multinomial logistic regression, and the class labels (the cuisines of the labelled training
-    rows, in code-point order)."""
+    multinomial logistic regression, and the class labels (all cuisines of ``recipes``, also those
+    without a training row, in code-point order)."""
     # The vocabulary is the model's feature space (one coefficient column per entry): model-sized.
     vocabulary = [r.ingredient for r in build_vocabulary(recipes, "ingredients", "ingredient", "position")
                   .orderBy("position").select("ingredient").collect()]
-    return train_multinomial(training, "ingredients", "cuisine", vocabulary, max_iter, prediction="predicted")
+    cuisines = [r.cuisine for r in recipes.where("cuisine IS NOT NULL").select("cuisine").distinct().collect()]
+    return train_multinomial(training, "ingredients", "cuisine", vocabulary, max_iter, prediction="predicted", classes=cuisines)
 
 
 def _split_recipes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

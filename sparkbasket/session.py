@@ -1,40 +1,53 @@
 """Session construction for command-line use and tests.
 
-On a cluster the session comes from the platform; this helper only fills in settings that are
-unset, so site configuration always wins.
+On a cluster the platform configures the session; this helper only fills in what is unset, so the
+platform's master, partition count and other settings win.  The one exception is the session time
+zone: the jobs read and return times in UTC, so it is always set.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on: adaptive execution (runtime re-planning, skew-join splitting,
-# partition coalescing), UTC session time, Arrow transfer for the few pandas steps, and the RocksDB
-# state store, which keeps streaming state (running word totals) off the JVM heap.  Spark removes
-# its own checkpoint files once the checkpointed data is no longer referenced.
+# Filled in where unset: adaptive execution (runtime re-planning, skew-join splitting, partition
+# coalescing), Arrow transfer for the few pandas steps, and the RocksDB state store, which keeps
+# streaming state (running word totals) off the JVM heap.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+# For a session of its own on this machine, started by no platform.
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sparkbasket",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "sparkbasket",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above plus ``extra``."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    settings = dict(DEFAULT_SETTINGS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    settings.update(extra or {})
-    for key, value in settings.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    """Create (or reuse) a session; arguments given here win, then the platform's settings, then the defaults above."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ or "PYSPARK_SUBMIT_ARGS" in os.environ
+    given = {} if submitted and not master else {**LOCAL_SETTINGS, "spark.app.name": app_name}
+    if master:
+        given["spark.master"] = master
+    if shuffle_partitions:
+        given["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    given.update(extra or {})
+    spark = SparkSession.builder.config(map=given).getOrCreate()
+    configured = dict(spark.sparkContext.getConf().getAll())
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in configured:
+            spark.conf.set(key, value)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.sparkContext.setLogLevel("ERROR")
     return spark

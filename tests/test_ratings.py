@@ -25,10 +25,12 @@ def test_rating_jobs_match_sql(spark, request, folder, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
-def test_approx_raters_within_five_percent(spark, sf001):
-    exact = {r.item_id: r.n for r in R._ratings(spark, sf001).groupBy("item_id")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_raters_within_five_percent(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    exact = {r.item_id: r.n for r in R._ratings(spark, data_dir).groupBy("item_id")
              .agg(F.count_distinct("user_id").alias("n")).collect()}
-    approx = {r.item_id: r.raters for r in R.approx_movie_raters(spark, sf001).collect()}
+    approx = {r.item_id: r.raters for r in R.approx_movie_raters(spark, data_dir).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
@@ -92,12 +94,12 @@ def test_hot_user_holdout_and_top_ratings_match_brute_force(spark):
         assert [(r.item_id, r.rating, r.ts) for r in mine] == [(r[1], r[2], r[3]) for r in rated]
 
 
-def test_distinct_per_group_splits_heavy_and_light_groups(spark):
-    from sparkbasket.operators.aggregate import distinct_per_group
-    # made-up rows: group 1 is heavy (3,000 distinct values), the others are light
+def test_approx_distinct_per_group_on_large_and_small_groups(spark):
+    from sparkbasket.operators.aggregate import approx_distinct_per_group
+    # made-up rows: group 1 has 3,000 distinct values, the others have few or none
     rows = [(1, u) for u in range(3000)] * 2 + [(g, u) for g in range(2, 40) for u in range(g)] + [(99, None)]
     df = spark.createDataFrame(rows, "g long, u long")
-    out = {r.g: r.n for r in distinct_per_group(df, "g", "u", "n", min_heavy_rows=1000).collect()}
+    out = {r.g: r.n for r in approx_distinct_per_group(df, "g", "u", "n").collect()}
     assert set(out) == {1, 99} | set(range(2, 40))
     assert abs(out[1] - 3000) <= 0.05 * 3000
-    assert all(out[g] == g for g in range(2, 40)) and out[99] == 0
+    assert all(round(out[g]) == g for g in range(2, 40)) and out[99] == 0

@@ -94,3 +94,13 @@ def test_multinomial_trainer_held_out_accuracy(spark):
     out = model.transform(test).select("label", "predicted").collect()
     assert sum(r.label == r.predicted for r in out) / len(out) > 0.9
     assert {r.predicted for r in out} <= set(signal)
+
+
+def test_cuisine_model_knows_all_cuisines_and_sets_unknown_labels_aside(spark, sf001):
+    from sparkbasket.operators.classification import unknown_labels
+    recipes, training, _ = C._split_recipes(spark, sf001)
+    cuisines = sorted(r[0] for r in recipes.where("cuisine IS NOT NULL").select("cuisine").distinct().collect())
+    model = C.fit_cuisine_model(recipes, training, max_iter=2)
+    assert model.stages[-1].getLabels() == cuisines and model.stages[1].numClasses == len(cuisines)
+    made_up = training.limit(1).withColumn("cuisine", F.lit("martian"))
+    assert [r.cuisine for r in unknown_labels(training.union(made_up), "cuisine", cuisines).collect()] == ["martian"]
