@@ -179,7 +179,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         return df.where(F.col("doc_id") != F.col(other)).select(F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")).distinct()
 
     posts = sets.select("doc_id", F.explode("first").alias("shingle"))
-    hubs = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    draw = F.xxhash64("doc_id", "shingle")  # each shingle draws its own two, so a document meets many members of its group
+    hubs = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min_by("doc_id", draw).alias("low"), F.max_by("doc_id", draw).alias("high"))
     hubs = materialize(hubs.where("docs > 1"), "shared-shingles")
     met = posts.join(hubs.select("shingle", "low", "high"), "shingle").select("doc_id", F.explode(F.array("low", "high")).alias("hub"))
     links = verified(pairs(met, "hub"), docs, sets, words, percent)
