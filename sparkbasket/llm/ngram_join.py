@@ -6,18 +6,23 @@ sets are compared.  All orders put shingles that are known to be frequent last,
 many documents quote doesn't make them candidates.
 
 Equal sets are folded into one first.  The rest is linked in two steps, so that a large group of
-near copies never becomes all of its pairs: first each document is compared with two others of
-every shingle it shares, then only documents that are still in different groups are compared pair
-by pair.  No link between two groups is missed.
+near copies never becomes all of its pairs: first each document is compared with the closest few of
+those drawn for the shingles it shares, then only documents that are still in different groups are
+compared pair by pair.  No link between two groups is missed.
+
+How far two sets differ at least is told by their parities: a bit per slot, set if an odd number of
+shingles fall into it.  Each bit that differs stands for a shingle that only one of the sets has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -32,6 +37,10 @@ FREQUENT = 1 << 18
 #: A shingle in more documents than this may count as frequent.
 RARE = 8
 ORDERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
+#: Slots of a set's parities, 64 to a number.
+SLOTS = 1024
+#: Documents drawn for the first comparison of each, and how many of them are compared in full.
+DRAWN, CLOSEST = 8, 2
 
 
 def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
@@ -71,6 +80,11 @@ def prefix(shingles: np.ndarray, percent: int, counted: int, frequent: np.ndarra
     return np.unique(forms[np.argpartition(rank, size - 1)[:size]]) if size < n else np.unique(forms)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each slot holds an odd number of the set's shingles, as 64-bit numbers."""
+    return np.packbits(np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS).astype(np.uint8) & 1).view(np.int64)
+
+
 def int_lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     offsets = np.append(0, np.cumsum([len(v) for v in values])).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values) if values else [], kind))
@@ -126,29 +140,34 @@ def frequent_shingles(docs: DataFrame, words: int, counted: int) -> np.ndarray:
     return np.sort(top.select("shingle").toArrow().column(0).to_numpy().astype(np.int32))
 
 
-def similar(size_a: Column, size_b: Column, shared: Column, percent: int) -> Column:
-    return shared * 100 >= (size_a + size_b - shared) * percent
+def least_difference(parity_a: str, parity_b: str) -> Column:
+    """How many shingles at least are in only one of two sets."""
+    return reduce(add, [F.bit_count(F.get(parity_a, F.lit(i)).bitwiseXOR(F.get(parity_b, F.lit(i)))) for i in range(SLOTS // 64)])
+
 
+def may_link(size_a: Column, size_b: Column, difference: Column, percent: int) -> Column:
+    """Whether sets of these sizes are similar enough if no more than ``difference`` shingles are in only one."""
+    return F.greatest(difference, F.abs(size_a - size_b)) * (100 + percent) <= (size_a + size_b) * (100 - percent)
 
-def verified(candidates: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """The links among candidate pairs ``a, b``: sizes and the filter under the second order first, then the full sets."""
-    sides = [sets.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("second").alias(f"{s}_second")) for s in "ab"]
-    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-    likely = candidates.join(sides[0], "a").join(sides[1], "b").where(alike & F.arrays_overlap("a_second", "b_second")).select("a", "b")
-    likely = materialize(likely, "likely-pairs")
+
+def likely_pairs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, difference`` of the candidates that sizes, parities and the filter under the second order let pass."""
+    sides = [sets.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("parity").alias(f"{s}_parity"), F.col("second").alias(f"{s}_second"))
+             for s in "ab"]
+    both = candidates.join(sides[0], "a").join(sides[1], "b").withColumn("difference", least_difference("a_parity", "b_parity"))
+    passed = may_link(F.col("a_n"), F.col("b_n"), F.col("difference"), percent) & F.arrays_overlap("a_second", "b_second")
+    return both.where(passed).select("a", "b", "difference")
+
+
+def verified(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links among the pairs ``a, b``, by their full sets."""
+    likely = materialize(likely.select("a", "b"), "likely-pairs")
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    both_forms = lambda sets: [[np.unique(short(s)) for s in sets], [s.view(np.int64) for s in sets]]
-    full = materialize(map_sets(docs, words, {"forms": IntegerType, "shingles": LongType}, both_forms, needed), "shingle-sets")
-    # The 32-bit forms travel first, with room for those that coincide; only what passes is compared in full.
-    sizes = full.select("doc_id", F.size("shingles").alias("n"), "forms").dropDuplicates(["doc_id"])
-    sides = [sizes.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("forms").alias(f"{s}_forms")) for s in "ab"]
-    at_most = F.size(F.array_intersect("a_forms", "b_forms")) + F.col("a_n") - F.size("a_forms")
-    close = likely.join(sides[0], "a").join(sides[1], "b").where(similar(F.col("a_n"), F.col("b_n"), at_most, percent)).select("a", "b")
-    close = materialize(close, "close-pairs")
+    full = map_sets(docs, words, {"shingles": LongType}, lambda sets: [[s.view(np.int64) for s in sets]], needed)
+    full = materialize(full.dropDuplicates(["doc_id"]), "shingle-sets")
     sides = [full.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"{s}_all")) for s in "ab"]
-    both = close.join(sides[0], "a").join(sides[1], "b")
-    shared = F.size(F.array_intersect("a_all", "b_all"))
-    return materialize(both.where(similar(F.size("a_all"), F.size("b_all"), shared, percent)).select("a", "b"), "links")
+    shared, total = F.size(F.array_intersect("a_all", "b_all")), F.size("a_all") + F.size("b_all")
+    return materialize(likely.join(sides[0], "a").join(sides[1], "b").where(shared * 100 >= (total - shared) * percent).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,9 +185,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     def outline(sets: list[np.ndarray]) -> list[list]:
         marks = [[int(np.bitwise_xor.reduce(mixed(s * o))) - (1 << 63) for s in sets] for o in ORDERS]
         prefixes = [[prefix(s, percent, counted, frequent.value, o) if len(s) else np.zeros(0, np.int32) for s in sets] for o in ORDERS]
-        return [[len(s) for s in sets], *marks, *prefixes]
+        return [[len(s) for s in sets], *marks, *prefixes, [parities(s) for s in sets]]
 
-    fields = {"n": None, "mark_1": None, "mark_2": None, "first": IntegerType, "second": IntegerType}
+    fields = {"n": None, "mark_1": None, "mark_2": None, "first": IntegerType, "second": IntegerType, "parity": LongType}
     outlines = materialize(map_sets(docs, words, fields, outline), "outlines")
     same = ["n", "mark_1", "mark_2"]
     equal = materialize(outlines.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("keeper")), "equal-sets")
@@ -178,22 +197,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     def pairs(df: DataFrame, other: str) -> DataFrame:
         return df.where(F.col("doc_id") != F.col(other)).select(F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")).distinct()
 
+    def first_of(df: DataFrame, count: int, *order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("a").orderBy(*order, "b"))
+        return df.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
     posts = sets.select("doc_id", F.explode("first").alias("shingle"))
     draw = F.xxhash64("doc_id", "shingle")  # each shingle draws its own two, so a document meets many members of its group
     hubs = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min_by("doc_id", draw).alias("low"), F.max_by("doc_id", draw).alias("high"))
     hubs = materialize(hubs.where("docs > 1"), "shared-shingles")
-    met = posts.join(hubs.select("shingle", "low", "high"), "shingle").select("doc_id", F.explode(F.array("low", "high")).alias("hub"))
-    links = verified(pairs(met, "hub"), docs, sets, words, percent)
+    met = posts.join(hubs.select("shingle", "low", "high"), "shingle").select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+    drawn = first_of(met.where("a <> b").distinct(), DRAWN, F.xxhash64("a", "b"))
+    closest = first_of(likely_pairs(drawn, sets, percent), CLOSEST, F.col("difference"))
+    links = verified(pairs(closest.withColumnRenamed("a", "doc_id"), "b"), docs, words, percent)
 
-    groups = connected_components(links)
-    grouped = (posts.join(hubs.where("docs > 3").select("shingle"), "shingle").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = (posts.join(hubs.select("shingle"), "shingle").join(groups, "doc_id", "left")
                .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
     grouped = materialize(grouped, "grouped-shingles")
     apart = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("shingle")
-    open_posts = grouped.join(apart, "shingle", "left_semi")
-    others = open_posts.select("shingle", F.col("doc_id").alias("other"), F.col("group").alias("other_group"))
-    across = open_posts.join(others, "shingle").where("doc_id < other AND group <> other_group")
-    more = verified(pairs(across, "other"), docs, sets, words, percent)
+    open_posts = grouped.join(apart, "shingle", "left_semi").join(sets.select("doc_id", "n", "parity"), "doc_id")
+    others = open_posts.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "parity")])
+    across = open_posts.join(others, "shingle").where("doc_id < other_doc_id AND group <> other_group").where(
+        may_link(F.col("n"), F.col("other_n"), least_difference("parity", "other_parity"), percent))
+    more = verified(likely_pairs(pairs(across, "other_doc_id"), sets, percent), docs, words, percent)
 
     groups = connected_components(links.union(more)).withColumnRenamed("node", "keeper")
     members = equal.join(groups, "keeper", "left").select(*same, F.coalesce("component", "keeper").alias("component_id"))
