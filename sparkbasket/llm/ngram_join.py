@@ -6,8 +6,8 @@ sets are compared.  All orders put shingles that are known to be frequent last,
 many documents quote doesn't make them candidates.
 
 Equal sets are folded into one first.  The rest is linked in two steps, so that a large group of
-near copies never becomes all of its pairs: first each document is compared with the closest few of
-those drawn for the shingles it shares, then only documents that are still in different groups are
+near copies never becomes all of its pairs: first each document is compared, in a few rounds, with the
+closest of those drawn for the shingles it shares, then only documents that are still in different groups are
 compared pair by pair.  No link between two groups is missed.
 
 How far two sets differ at least is told by their parities: a bit per slot, set if an odd number of
@@ -39,8 +39,8 @@ RARE = 8
 ORDERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 #: Slots of a set's parities, 64 to a number.
 SLOTS = 1024
-#: Documents drawn for the first comparison of each, and how many of them are compared in full.
-DRAWN, CLOSEST = 8, 2
+#: Rounds of the first step; documents drawn for each one in a round, and how many of them are compared in full.
+ROUNDS, DRAWN, CLOSEST = 2, 16, 2
 
 
 def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
@@ -201,21 +201,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         place = F.row_number().over(Window.partitionBy("a").orderBy(*order, "b"))
         return df.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
-    posts = sets.select("doc_id", F.explode("first").alias("shingle"))
-    draw = F.xxhash64("doc_id", "shingle")  # each shingle draws its own two, so a document meets many members of its group
-    hubs = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min_by("doc_id", draw).alias("low"), F.max_by("doc_id", draw).alias("high"))
-    hubs = materialize(hubs.where("docs > 1"), "shared-shingles")
-    met = posts.join(hubs.select("shingle", "low", "high"), "shingle").select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    drawn = first_of(met.where("a <> b").distinct(), DRAWN, F.xxhash64("a", "b"))
-    closest = first_of(likely_pairs(drawn, sets, percent), CLOSEST, F.col("difference"))
-    links = verified(pairs(closest.withColumnRenamed("a", "doc_id"), "b"), docs, words, percent)
-
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    grouped = (posts.join(hubs.select("shingle"), "shingle").join(groups, "doc_id", "left")
-               .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
-    grouped = materialize(grouped, "grouped-shingles")
-    apart = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("shingle")
-    open_posts = grouped.join(apart, "shingle", "left_semi").join(sets.select("doc_id", "n", "parity"), "doc_id")
+    def apart(posts: DataFrame) -> DataFrame:
+        shingles = posts.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("shingle")
+        return materialize(posts.join(shingles, "shingle", "left_semi"), "open-shingles")
+
+    posts = apart(sets.select(F.explode("first").alias("shingle"), "doc_id", F.col("doc_id").alias("group")))
+    links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    for number in range(ROUNDS):
+        draw = F.xxhash64("doc_id", "shingle", F.lit(number))  # each shingle draws its own two, so a document meets many others
+        one = F.struct(F.col("doc_id").alias("b"), F.col("group").alias("other_group"))
+        hubs = posts.groupBy("shingle").agg(F.array(F.min_by(one, draw), F.max_by(one, draw)).alias("hubs"))
+        met = posts.join(hubs, "shingle").select(F.col("doc_id").alias("a"), "group", F.inline("hubs")).where("group <> other_group")
+        drawn = first_of(met.select("a", "b").distinct(), DRAWN, F.xxhash64("a", "b"))
+        closest = first_of(likely_pairs(drawn, sets, percent), CLOSEST, F.col("difference"))
+        links = links.union(verified(pairs(closest.withColumnRenamed("a", "doc_id"), "b"), docs, words, percent))
+        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        posts = apart(posts.join(groups, "doc_id", "left").select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+
+    open_posts = posts.join(sets.select("doc_id", "n", "parity"), "doc_id")
     others = open_posts.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "parity")])
     across = open_posts.join(others, "shingle").where("doc_id < other_doc_id AND group <> other_group").where(
         may_link(F.col("n"), F.col("other_n"), least_difference("parity", "other_parity"), percent))
