@@ -63,11 +63,19 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def covered(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
+    """Whether the spans, sorted by start, together leave nothing of ``start`` to ``end`` open."""
+    for a, b, _ in spans:
+        if a <= start < b:
+            start = b
+    return start >= end
+
+
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` in code points, end exclusive, by start and then by kind as listed in ``KINDS``.
 
     Patterns match leftmost and without overlap within their kind; matches that are too short are
-    dropped.  A named literal is listed only where no pattern covers part of it.
+    dropped.  A named literal is listed unless the patterns cover all of it.
     """
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
@@ -75,7 +83,7 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     if ":" in text or "=" in text:
         known = sorted(spans)
         for start, end in dict.fromkeys(named_literals(text)):
-            if not any(a < end and start < b for a, b, _ in known):
+            if not covered(start, end, known):
                 spans.append((start, end, "named"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
