@@ -29,8 +29,9 @@ KINDS = ("assign", "access", "hex", "named")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
              "token": 0.9, "apikey": 0.9, "private": 0.7, "auth": 0.7, "signature": 0.6, "key": 0.6, "salt": 0.6}
 
-#: A name, an assignment sign, and a quoted or bare value.
-PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}(?:"([^"\n]*)"|'([^'\n]*)'|\$?\{?([^\s"'`,;(){}<>\[\]]+))""")
+#: A name, an assignment sign, and a quoted value or the place where a bare one starts, which may hold further pairs.
+PAIR = re.compile(r"""(?<![\w.-])[.-]*+([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}(?:"([^"\n]*)"|'([^'\n]*)'|\$?\{?(?=[^\s"'`,;(){}<>\[\]]))""")
+BARE = re.compile(r"""[^\s"'`,;(){}<>\[\]]+""")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 MIN_LITERAL, MIN_SCORE = 8, 1.8
 
@@ -41,24 +42,38 @@ def name_weight(name: str) -> float:
     return max((SENSITIVE.get(p, 0.0) for p in [*parts, *map("".join, zip(parts, parts[1:]))]), default=0.0)
 
 
-def randomness(literal: str) -> float:
-    """Bits per character of the literal's own character frequencies; 0 for words without a digit."""
-    if not any(c.isdigit() for c in literal):
+def randomness(letters: Counter[str]) -> float:
+    """Bits per character of a literal's own character frequencies; 0 for words without a digit."""
+    if not any(c.isdigit() for c in letters):
         return 0.0
-    n = len(literal)
-    return -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
+    n = letters.total()
+    return -sum(k / n * math.log2(k / n) for k in letters.values())
 
 
 def named_literals(text: str) -> list[tuple[int, int]]:
-    """Where literals stand that reach a sensitive name, directly or through other names."""
+    """Where literals stand that reach a sensitive name, directly or through other names.
+
+    Bare values that hold further pairs (``INFO: pwd=...``) end together, so each one's characters
+    are counted by taking away from those of the one before.
+    """
     constants: dict[str, tuple[int, int]] = {}
-    found = []
+    found, letters, counted, bare_end = [], Counter(), (0, 0), 0
     for pair in PAIR.finditer(text):
         span = pair.span(pair.lastindex)
-        if pair.lastindex == 4:
-            span = constants.get(pair[4], span)
+        if pair.lastindex == 1:
+            if pair.end() >= bare_end:
+                bare_end = BARE.match(text, pair.end()).end()
+            span = (pair.end(), bare_end)
+            span = constants.get(text[slice(*span)], span)
         constants[pair[1]] = span
-        if span[1] - span[0] >= MIN_LITERAL and (weight := name_weight(pair[1])) and weight * randomness(text[slice(*span)]) >= MIN_SCORE:
+        if span[1] - span[0] < MIN_LITERAL or not (weight := name_weight(pair[1])):
+            continue
+        if span[1] == counted[1] and span[0] >= counted[0]:
+            letters = letters - Counter(text[counted[0]:span[0]])
+        else:
+            letters = Counter(text[slice(*span)])
+        counted = span
+        if weight * randomness(letters) >= MIN_SCORE:
             found.append(span)
     return found
 
