@@ -34,6 +34,8 @@ PAIR = re.compile(r"""(?<![\w.-])[.-]*+([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]{0,8}(
 BARE = re.compile(r"""[^\s"'`,;(){}<>\[\]]+""")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 MIN_LITERAL, MIN_SCORE = 8, 1.8
+#: From this weight on, a name makes a literal without a digit a secret too, if it is quoted or mixes cases or symbols.
+STRONG = 0.9
 
 
 def name_weight(name: str) -> float:
@@ -43,13 +45,16 @@ def name_weight(name: str) -> float:
 
 
 def randomness(letters: Counter[str]) -> float:
-    """Bits per character of a literal's own character frequencies; 0 for words without a digit."""
-    if not any(c.isdigit() for c in letters):
-        return 0.0
+    """Bits per character of a literal's own character frequencies."""
     n = letters.total()
     return -sum(k / n * math.log2(k / n) for k in letters.values())
 
 
+def mixed(letters: Counter[str]) -> bool:
+    """Whether characters are more than those of a plain word: both cases, or a symbol."""
+    return any(c.isupper() for c in letters) and any(c.islower() for c in letters) or any(not (c.isalnum() or c in "_.") for c in letters)
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
     """Where literals stand that reach a sensitive name, directly or through other names.
 
@@ -73,7 +78,9 @@ def named_literals(text: str) -> list[tuple[int, int]]:
         else:
             letters = Counter(text[slice(*span)])
         counted = span
-        if weight * randomness(letters) >= MIN_SCORE:
+        called = pair.lastindex == 1 and text[span[1]:span[1] + 1] == "("  # a function's name is no literal
+        told = any(c.isdigit() for c in letters) or weight >= STRONG and not called and (text[span[0] - 1] in "\"'" or mixed(letters))
+        if told and weight * randomness(letters) >= MIN_SCORE:
             found.append(span)
     return found
 
