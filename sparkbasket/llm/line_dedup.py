@@ -1,15 +1,17 @@
 """Line-level deduplication: of lines that are nearly equal anywhere in the collection, one stays.
 
-Lines are compared by the Jaccard similarity of their character shingles.  MinHash signatures fall
-into bands; lines that share a band are compared exactly with two others in it, and the links found
-join into groups by union-find.  Only built-in functions are used: the shingles are rows of one
-generated-code stage that folds them into a signature per line before anything is shuffled, and line
-texts travel only for lines that have a candidate.
+Lines are compared by the Jaccard similarity of their character shingles.  If two sets are similar
+enough, they share a shingle among the first few of each in any common order, so only lines that do are
+compared; shingles known to be common stand last.  A large group of near copies never becomes all of
+its pairs: each line is first compared with two lines drawn for each shingle, then only with lines that
+are still in other groups.  No link between two groups is missed.  Only built-in functions are used,
+and line texts travel only for lines that have a likely partner.
 """
 
 from __future__ import annotations
 
-import random
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,14 @@ BLANKS = r"[\x20\x09\x0B-\x0D]+"
 SHINGLE = r"(?s)(?= (.{1,12}\S*))"
 #: Lines with fewer characters are left alone.
 MIN_CHARS = 20
-#: Lines of similarity 0.8 share at least one of so many bands with a probability of 0.999.
-BANDS, ROWS = 10, 3
-SIMILARITY = 0.8
+#: Lines are near-equal from this similarity on, in percent.
+PERCENT = 80
+#: One line in so many is read to find common shingles: those in more than ``RARE`` of these lines, at most ``COMMON``.
+SAMPLED, RARE, COMMON = 16, 8, 1 << 14
+#: Common shingles are marked in so many slots.  Others that share a slot only stand later in the order.
+MARKS = 1 << 18
+#: A set's outline has a bit for each of 64 slots in each of so many numbers.
+OUTLINE = 2
 
 
 def shingles(line: str) -> Column:
@@ -42,29 +49,74 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "at", F.unhex(F.md5("line")).alias("key"), "line")
 
 
-def band_values(lines: DataFrame) -> DataFrame:
-    """``key, bands``: each distinct line's MinHash signature, hashed band by band."""
-    masks = random.Random(11).sample(range(1 << 5), BANDS * ROWS)  # different leading bits: the orders hardly depend on each other
-    hashes = lines.select("key", F.explode_outer(shingles("line")).alias("shingle")).select("key", F.hash("shingle").alias("h"))
-    signature = [F.min(F.col("h").bitwiseXOR(F.lit((m << 27) - (1 << 31)))).alias(f"m{i}") for i, m in enumerate(masks)]
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    return hashes.groupBy("key").agg(*signature).select("key", bands.alias("bands"))
+def common_marks(lines: DataFrame) -> Column:
+    """A byte per slot, 1 for those of common shingles."""
+    some = lines.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
+    found = some.select("key", F.explode(shingles("line")).alias("shingle")).select("key", F.hash("shingle").alias("h")).distinct()
+    top = found.groupBy("h").count().where(F.col("count") > RARE).orderBy(F.desc("count"), "h").limit(COMMON)
+    marks = bytearray(MARKS)
+    for row in top.collect():
+        marks[row["h"] % MARKS] = 1
+    return F.lit(marks)
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between keys of different lines whose similarity is at least ``SIMILARITY``."""
-    bands = materialize(band_values(lines), "line-bands").select("key", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    pairs = bands.join(hubs, "band").select("key", F.explode(F.array("low", "high")).alias("hub")).where("key <> hub")
-    pairs = materialize(pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), "line-pairs")
+def line_posts(lines: DataFrame) -> DataFrame:
+    """``shingle, key, n, outline_0, ...``: the first shingles of each distinct line, enough to meet every similar line's."""
+    marks = common_marks(lines)
+
+    def place(shingle: Column) -> Column:
+        h = F.hash(shingle).cast("long")
+        common = F.substring(marks, F.pmod(h, F.lit(MARKS)).cast("int") + 1, F.lit(1)) == F.lit(bytearray([1]))
+        return F.when(common, h + (1 << 33)).otherwise(h)
+
+    def outline(i: int) -> Column:
+        def mark(bits: Column, h: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))
+            return F.when(F.pmod(F.shiftright(h, 6), F.lit(OUTLINE)) == i, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate("places", F.lit(0).cast("long"), mark).alias(f"outline_{i}")
+
+    sets = lines.select("key", F.sort_array(F.transform(F.array_distinct(shingles("line")), place)).alias("places"))
+    n = F.size("places")
+    first = F.slice("places", 1, n - F.ceil(n * PERCENT / 100).cast("int") + 1)
+    sets = sets.select("key", n.alias("n"), *map(outline, range(OUTLINE)), first.alias("first"))  # once per line, not once per shingle
+    return sets.select("key", "n", *[f"outline_{i}" for i in range(OUTLINE)], F.explode("first").alias("shingle")).distinct()
+
+
+def may_link(a: str, b: str) -> Column:
+    """Whether two sets may be similar enough: sizes and outlines tell how many shingles at least only one of them has."""
+    apart = reduce(add, [F.bit_count(F.col(f"{a}outline_{i}").bitwiseXOR(F.col(f"{b}outline_{i}"))) for i in range(OUTLINE)])
+    sizes = F.col(f"{a}n"), F.col(f"{b}n")
+    return F.greatest(apart, F.abs(sizes[0] - sizes[1])) * (100 + PERCENT) <= (sizes[0] + sizes[1]) * (100 - PERCENT)
+
+
+def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The links ``a, b`` among pairs of keys, by their lines' full sets."""
+    pairs = materialize(pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = materialize(lines.select("key", "line").join(needed, "key", "left_semi").dropDuplicates(["key"]), "line-texts")
-
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    both = both.where(F.least(F.length("line_a"), F.length("line_b")) >= F.greatest(F.length("line_a"), F.length("line_b")) * (SIMILARITY / 4))
     sets = both.select("a", "b", F.array_distinct(shingles("line_a")).alias("set_a"), F.array_distinct(shingles("line_b")).alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return sets.where(shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return materialize(sets.where(shared * 100 >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "line-links")
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Links ``a, b`` between keys of different lines, enough to join all whose similarity is at least ``PERCENT``."""
+    posts = materialize(line_posts(lines), "line-posts")
+    facts = ["key", "n", *[f"outline_{i}" for i in range(OUTLINE)]]
+    draw = F.xxhash64("key", "shingle")  # each shingle draws its own two, so a line meets many others
+    drawn = posts.groupBy("shingle").agg(F.min(draw).alias("low"), F.max(draw).alias("high")).where("low <> high")
+    posts = materialize(posts.join(materialize(drawn, "line-draws"), "shingle"), "shared-shingles")
+    hubs = posts.where((draw == F.col("low")) | (draw == F.col("high"))).select("shingle", *[F.col(c).alias(f"hub_{c}") for c in facts])
+    met = posts.join(hubs, "shingle").where(F.expr("key <> hub_key") & may_link("", "hub_"))
+    links = verified(met.select("key", F.col("hub_key").alias("other")), lines)
+
+    groups = connected_components(links).withColumnRenamed("node", "key")
+    posts = posts.join(groups, "key", "left").select("shingle", *facts, F.coalesce("component", "key").alias("group"))
+    others = posts.select("shingle", *[F.col(c).alias(f"other_{c}") for c in [*facts, "group"]])
+    across = posts.join(others, "shingle").where(F.expr("key < other_key AND group <> other_group") & may_link("", "other_"))
+    return links.union(verified(across.select("key", F.col("other_key").alias("other")), lines))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
