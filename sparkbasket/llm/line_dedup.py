@@ -24,6 +24,10 @@ from sparkbasket.sources.workspace import materialize
 BLANKS = r"[\x20\x09\x0B-\x0D]+"
 #: A shingle is the twelve characters from the start of a word, and on to the end of the word they reach.
 SHINGLE = r"(?s)(?= (.{1,12}\S*))"
+#: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+#: There, each four characters are a shingle too.
+UNSPACED_SHINGLE = f"(?=({UNSPACED}{{4}}))"
 #: Lines with fewer characters are left alone.
 MIN_CHARS = 20
 #: Lines are near-equal from this similarity on, in percent.
@@ -38,7 +42,8 @@ OUTLINE = 2
 
 def shingles(line: str) -> Column:
     """The character shingles of a line whose words are parted by single spaces; together they cover all of it."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), F.col(line)), F.lit(SHINGLE), F.lit(1))
+    spaced = F.regexp_extract_all(F.concat(F.lit(" "), F.col(line)), F.lit(SHINGLE), F.lit(1))
+    return F.when(F.col(line).rlike(UNSPACED), F.concat(spaced, F.regexp_extract_all(line, F.lit(UNSPACED_SHINGLE), F.lit(1)))).otherwise(spaced)
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
