@@ -150,5 +150,5 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the menus, notices and passages that other documents already hold."""
+    """Documents without the lines of 20 characters or more that other documents already hold; shorter ones, as in menus, stay."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
