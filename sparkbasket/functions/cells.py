@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes up to the end of the line, i.e. a
-# comma outside any quoted section.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A cell and the comma before it: quoted sections, of which the last may stay open to the end of the
+# line, and characters other than commas between them.  Every part is possessive, so matching goes
+# forward only and takes no stack however long the line is.
+COMMA_AND_CELL = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 # A decimal number with optional sign, fraction and exponent, or NaN / Infinity (Java spelling).
 NUMBER_PATTERN = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)$"
 
 
 def split_quoted(line: Column) -> Column:
-    """Split a comma-separated line into its cells, keeping commas inside double quotes; an
-    empty line gives one empty cell and trailing empty cells are kept."""
-    return F.split(line, COMMA_OUTSIDE_QUOTES, -1)
+    """Split a comma-separated line into its cells at the commas outside double quotes.  A quote that
+    is never closed runs to the end of the line; an empty line gives one empty cell and trailing empty
+    cells are kept."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(COMMA_AND_CELL), F.lit(1))
 
 
 def unquote(cell: Column) -> Column:
@@ -28,6 +30,12 @@ def unquote(cell: Column) -> Column:
     return F.regexp_replace(cell, r'^"(.*)"$', "$1")
 
 
+def unescape(cell: Column) -> Column:
+    """``unquote``, and in a wrapped cell every doubled quote stands for one."""
+    wrapped = (F.length(cell) > 1) & cell.startswith('"') & cell.endswith('"')
+    return F.when(wrapped, F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
 def strip_quotes(cell: Column) -> Column:
     """Remove every double quote from the cell."""
     return F.regexp_replace(cell, '"', "")
@@ -39,6 +47,11 @@ def lenient_number(cell: Column) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
+def strict_number(cell: Column) -> Column:
+    """The cell as a double; anything but a number fails the job."""
+    return F.coalesce(lenient_number(cell), F.raise_error(F.concat(F.lit("not a number: "), cell)).cast("double"))
+
+
 def coerce_numbers(cells: Column, default: float = 0.0) -> Column:
     """``array<string>`` of unquoted cells to ``array<double>``; a failed cell becomes ``default``."""
     return F.transform(cells, lambda c: F.coalesce(lenient_number(c), F.lit(default)))
@@ -64,7 +77,7 @@ def decimal_number(cell: Column) -> Column:
     return F.when(cell.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), cell.try_cast("double"))
 
 
-def split_features_label(values: Column, start: int, stop: int) -> tuple[Column, Column]:
+def split_features_label(values: Column, start: int, stop: int | Column) -> tuple[Column, Column]:
     """Features as the 0-based fields ``start`` up to ``stop`` (exclusive) and the label as the
     last field of an array column."""
     return F.slice(values, start + 1, stop - start), F.element_at(values, -1)

@@ -17,12 +17,15 @@ from ..functions.maps import flag_with_default, map_to_json, put_map_entry
 from ..operators.ranking import top_k
 from ..operators.relational import backfill_columns, join_by_key, project_columns
 from ..sources.tables import KeyedTable, read_table, scan_table
-from ..sources.workspace import fresh_folder
+from ..sources.workspace import fresh_folder, materialize
 
 # The cut-over instant of the accounts migration: one timestamp for the whole run, so a re-run
 # writes the same table.
 MIGRATION_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
+# The instant at which kept images are held against their clients' purge periods.
+PURGE_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
 # The settings of a client configuration, in their natural order, with how each value is read:
 # text as stored, a JSON array of strings, an integer, or a flag that defaults to true.
 CONFIG_SETTINGS = [
@@ -70,6 +73,12 @@ def account_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("is_pass_change_required")).alias("n_flagged"))
 
 
+def terms_acceptance_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and terms, blanks around their name aside, the accounts that accepted them (null: a date without a name)."""
+    accepted = read_table(spark, data_dir, "accounts").where("tc_name IS NOT NULL OR tc_date IS NOT NULL")
+    return accepted.groupBy("client_id", F.trim("tc_name").alias("terms")).agg(F.count(F.lit(1)).alias("n_accounts"))
+
+
 # -- transactions -------------------------------------------------------------------------------
 
 def project_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +176,41 @@ def transaction_image_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_rows(read_table(spark, data_dir, "transaction_images"), target, ["image_type", "image"])
 
 
+def expired_transactions(transactions: DataFrame, configs: DataFrame, as_of: datetime) -> DataFrame:
+    """``transaction_id`` of the transactions that are older than their client's purge period at ``as_of``.
+
+    The period is ``pii_purge_days`` in the configuration of the client's highest version, in days of 24
+    hours.  Clients without a configuration, or with another value than plain digits there, keep everything.
+    """
+    current = configs.groupBy("client_id").agg(F.max_by("config", "version").alias("config"))
+    days = F.trim(F.col("config")["pii_purge_days"])
+    periods = current.select("client_id", F.when(days.rlike(r"^[0-9]+$"), days).alias("days")).where("days IS NOT NULL")
+    age = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    # Compared as numbers of any length: a period of twenty digits is a long one, not an error.
+    old = transactions.join(periods, "client_id").where(age.cast("double") > F.col("days").cast("double") * 86_400_000_000)
+    return old.select("transaction_id").distinct()
+
+
+def purge_images(table: KeyedTable, transactions: DataFrame, configs: DataFrame, as_of: datetime) -> tuple[int, DataFrame]:
+    """Remove the images of expired transactions and publish the rest as the table's next version.
+
+    Returns the version and the expired transactions that had images.  These are found by joining ids
+    alone; images are only checked against them, which needs no shuffle as long as Spark measures them to
+    be few, as in a purge that runs regularly.
+    """
+    images = table.read()
+    expired = expired_transactions(transactions, configs, as_of)
+    expired = materialize(expired.join(images.select("transaction_id").distinct(), "transaction_id", "left_semi"), "expired-images")
+    return table.publish(images.join(expired, "transaction_id", "left_anti").select(images.columns)), expired
+
+
+def purge_expired_images(spark: SparkSession, data_dir: str, as_of: datetime = PURGE_AS_OF) -> DataFrame:
+    """The image table after all images are removed that clients no longer want to be kept."""
+    table = KeyedTable(spark, fresh_folder(spark, "images"), ["transaction_id", "step_no"], base=f"{data_dir.rstrip('/')}/transaction_images.parquet")
+    purge_images(table, read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "client_configs"), as_of)
+    return table.read()
+
+
 # -- client configurations ----------------------------------------------------------------------
 
 def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,3 +350,15 @@ SELECT transaction_id, step_no, count(*)::BIGINT AS copies,
 FROM transaction_images GROUP BY transaction_id, step_no
 HAVING count(DISTINCT coalesce(sha256(image), 'null')) > 1 OR count(DISTINCT coalesce(image_type, chr(0) || 'null')) > 1
 """
+
+TERMS_ACCEPTANCE_SQL = """
+SELECT client_id, trim(tc_name) AS terms, count(*)::BIGINT AS n_accounts FROM accounts
+WHERE tc_name IS NOT NULL OR tc_date IS NOT NULL GROUP BY ALL
+"""
+
+PURGE_SQL = r"""
+WITH latest AS (SELECT client_id, trim(arg_max(struct_pack(c := config), version).c['pii_purge_days']) AS days FROM client_configs GROUP BY client_id),
+expired AS (SELECT transaction_id FROM transactions t JOIN latest l USING (client_id)
+            WHERE regexp_full_match(days, '[0-9]+') AND created_at < TIMESTAMP '2026-01-01' - to_days(days::INTEGER))
+SELECT transaction_id, step_no, image_type, image FROM transaction_images WHERE transaction_id NOT IN (SELECT transaction_id FROM expired)
+"""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from ..operators.aggregate import approx_count_unique, cents, count_by_key, count_rows, count_unique, sum_column
-from ..operators.ranking import rank_by_count, top_k, with_global_position
+from ..operators.ranking import rank_by_count, top_k, top_k_per_group, with_global_position
 from ..sources.tables import read_table
 from ..sources.text import ISO_MICROS_UTC, read_delimited
+from ..sources.workspace import materialize
 
 PURCHASE_SCHEMA = StructType([
     StructField("buyer", StringType()),
@@ -115,6 +116,30 @@ def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("copies") > 1)
 
 
+def count_shared(baskets: DataFrame, owner: str, item: str, split_at: int = 1000) -> DataFrame:
+    """``low, high, n``: for every two items, ``low`` before ``high``, the distinct owners that have both.
+
+    This is the sparse matrix of owners and items times itself.  An owner with more than ``split_at``
+    items is dealt to several parts by the first item of the pair, so that even one who has nearly
+    everything is spread over tasks; pairs are counted within each task before they are shuffled.
+    """
+    held = baskets.where(F.col(owner).isNotNull() & F.col(item).isNotNull()).select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct()
+    held = materialize(held, "baskets")
+    parts = held.groupBy("owner").agg(F.count(F.lit(1)).alias("items")).where("items > 1").select("owner", F.ceil(F.col("items") / split_at).alias("parts"))
+    held = held.join(parts, "owner")
+    first = held.select("owner", F.pmod(F.xxhash64("item"), F.col("parts")).alias("part"), F.col("item").alias("low"))
+    second = held.select("owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("item").alias("high"))
+    return first.join(second, ["owner", "part"]).where("low < high").groupBy("low", "high").agg(F.count(F.lit(1)).alias("n"))
+
+
+def also_bought_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every product the ``k`` others that most of its buyers bought too, for suggestions in the shop."""
+    shared = count_shared(read_table(spark, data_dir, "purchases"), "buyer", "product")
+    sides = F.array(*[F.struct(F.col(a).alias("product"), F.col(b).alias("other_product"), F.col("n").alias("n_buyers")) for a, b in (("low", "high"), ("high", "low"))])
+    best = top_k_per_group(shared.select(F.inline(sides)), ["product"], [F.desc("n_buyers"), F.asc("other_product")], k)
+    return best.select("product", "rank", "other_product", "n_buyers")
+
+
 def read_purchase_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Headerless ``buyer,product,cost,bought_at`` files to typed purchases, plus the lines set aside.
 
@@ -178,3 +203,11 @@ DUPLICATE_PURCHASES_SQL = """
 SELECT buyer, product, cost, bought_at, count(*)::BIGINT AS copies
 FROM purchases GROUP BY buyer, product, cost, bought_at HAVING count(*) > 1
 """
+
+ALSO_BOUGHT_SQL = """
+WITH b AS (SELECT DISTINCT buyer, product FROM purchases),
+pairs AS (SELECT a.product, o.product AS other_product, count(*)::BIGINT AS n_buyers
+          FROM b a JOIN b o ON a.buyer = o.buyer AND a.product <> o.product GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY n_buyers DESC, other_product)::INTEGER AS rank FROM pairs)
+SELECT product, rank, other_product, n_buyers FROM ranked WHERE rank <= 10
+"""

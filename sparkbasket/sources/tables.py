@@ -50,7 +50,8 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _glob_names(spark: SparkSession, pattern: str) -> list[str]:
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern`` on its (Hadoop-compatible) file system."""
     fs, hpath = _hadoop_path(spark, pattern)
     statuses = fs.globStatus(hpath)
     return [] if statuses is None else [s.getPath().toString() for s in statuses]
@@ -61,7 +62,7 @@ def version_numbers(spark: SparkSession, root: str, committed_only: bool = False
     ``committed_only``), ascending."""
     pattern = f"{root.rstrip('/')}/{VERSION_PREFIX}*" + ("/_SUCCESS" if committed_only else "")
     found = set()
-    for path in _glob_names(spark, pattern):
+    for path in glob_names(spark, pattern):
         match = re.search(VERSION_PREFIX + r"(\d+)", path)
         if match:
             found.add(int(match.group(1)))
