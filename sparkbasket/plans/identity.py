@@ -8,6 +8,7 @@ until then.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,8 @@ from ..operators.relational import backfill_columns, join_by_key, project_column
 from ..sources.tables import KeyedTable, read_table, scan_table
 from ..sources.workspace import fresh_folder, materialize
 
+log = logging.getLogger(__name__)
+
 # The cut-over instant of the accounts migration: one timestamp for the whole run, so a re-run
 # writes the same table.
 MIGRATION_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -61,7 +64,8 @@ def account_backfill(spark: SparkSession, data_dir: str, as_of: datetime = MIGRA
     """
     table = KeyedTable(spark, fresh_folder(spark, "accounts"), ["user_id"],
                        base=f"{data_dir.rstrip('/')}/accounts.parquet")
-    backfill_accounts(table, as_of)
+    version, migrated = backfill_accounts(table, as_of)
+    log.info("migrated %d accounts to version %d", migrated, version)
     return table.read()
 
 

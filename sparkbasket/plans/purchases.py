@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from ..operators.aggregate import approx_count_unique, cents, count_by_key, count_rows, count_unique, sum_column
 from ..operators.ranking import rank_by_count, top_k, top_k_per_group, with_global_position
-from ..sources.tables import read_table
+from ..sources.tables import read_table, store_load
 from ..sources.text import ISO_MICROS_UTC, read_delimited
 from ..sources.workspace import materialize
 
@@ -151,9 +151,7 @@ def read_purchase_files(spark: SparkSession, path: str) -> tuple[DataFrame, Data
 
 def ingest_purchase_files(spark: SparkSession, path: str, target: str) -> tuple[DataFrame, DataFrame]:
     """Load purchase files into the parquet purchases table at ``target``; returns (table, set aside)."""
-    good, rejected = read_purchase_files(spark, path)
-    good.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target), rejected
+    return store_load(*read_purchase_files(spark, path), target)
 
 
 # Reference SQL (DuckDB) over the purchases table, used by the tests.

@@ -7,8 +7,7 @@ zone: the jobs read and return times in UTC, so it is always set.
 
 from __future__ import annotations
 
-import os
-
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Filled in where unset: adaptive execution (runtime re-planning, skew-join splitting, partition
@@ -23,21 +22,27 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
-# For a session of its own on this machine, started by no platform.
+# For a session on this machine, where unset.  Without any master, Spark runs on all cores of this machine.
 LOCAL_SETTINGS = {
-    "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "sparkbasket",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session; arguments given here win, then the platform's settings, then the defaults above."""
-    submitted = "PYSPARK_GATEWAY_PORT" in os.environ or "PYSPARK_SUBMIT_ARGS" in os.environ
-    given = {} if submitted and not master else {**LOCAL_SETTINGS, "spark.app.name": app_name}
+    """Create (or reuse) a session; arguments given here win, then the platform's settings, then the defaults above.
+
+    The platform's settings are those of ``spark-submit`` and ``spark-defaults.conf``, or of a session that
+    is already running.
+    """
+    SparkContext._ensure_initialized()  # starts Spark's launcher, which reads the configured settings
+    known = dict(SparkConf().getAll())
+    given = {}
+    if SparkSession.getActiveSession() is None and (master or known.get("spark.master", "local")).startswith("local"):
+        given = {key: value for key, value in {**LOCAL_SETTINGS, "spark.app.name": app_name}.items() if key not in known}
+        given["spark.ui.showConsoleProgress"] = "false"  # the launcher turns it on by itself
     if master:
         given["spark.master"] = master
     if shuffle_partitions:

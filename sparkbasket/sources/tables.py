@@ -25,6 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def store_load(good: DataFrame, set_aside: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write loaded rows to ``target`` and what was set aside to ``{target}-set-aside``; returns both tables."""
+    target = target.rstrip("/")
+    set_aside.write.mode("errorifexists").parquet(f"{target}-set-aside")
+    good.write.mode("errorifexists").parquet(target)  # last: once the table is there, so are its rejects
+    return good.sparkSession.read.parquet(target), good.sparkSession.read.parquet(f"{target}-set-aside")
+
+
 def scan_table(spark: SparkSession, source: str | None = None, columns: Sequence[str | Column] | None = None,
                where: Column | str | None = None, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from ..sources.tables import is_directory
 from ..sources.workspace import fresh_folder
+from .batches import SNAPSHOT_EVERY, BatchStore
 
 BATCH_INTERVAL = "4 seconds"
 
@@ -114,18 +115,32 @@ def start_preview(stream: DataFrame, sink: str, checkpoint: str, n: int = 10, tr
     return _run(stream, handle, checkpoint, trigger)
 
 
-def start_word_totals(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start running word totals: a stateful count per word; each micro-batch writes the words
-    whose totals changed to ``sink/batch_id=<id>``."""
+TOTALS_SCHEMA = "word string, count long, batch_id long"
+
+
+def latest_totals(totals: DataFrame) -> DataFrame:
+    """Each word's count from the latest batch that changed it."""
+    return totals.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"), F.max("batch_id").alias("batch_id"))
+
+
+def start_word_totals(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                      snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Start running word totals: a stateful count per word.  Each micro-batch writes the words whose
+    totals changed; a snapshot of all totals follows every ``snapshot_every`` batches."""
+    store = BatchStore(stream.sparkSession, sink, last="totals")
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        """Write this micro-batch's changed totals."""
+        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{store.new_folder(batch_id)}/totals")
+        store.condense(batch_id, TOTALS_SCHEMA, latest_totals, snapshot_every)
+
     totals = stream.select(F.explode(words(F.col("value"))).alias("word")).groupBy("word").count()
-    return _run(totals, lambda df, bid: _write_batch(df.withColumn("batch_id", F.lit(bid).cast("long")), sink, bid),
-                checkpoint, trigger, output_mode="update")
+    return _run(totals, write, checkpoint, trigger, output_mode="update")
 
 
 def read_word_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Current totals: each word's count from the latest batch that changed it."""
-    return spark.read.parquet(sink).groupBy("word").agg(
-        F.max_by("count", "batch_id").cast("long").alias("count"))
+    """Current totals: ``word, count``."""
+    return BatchStore(spark, sink, last="totals").read_running(TOTALS_SCHEMA, latest_totals).select("word", "count")
 
 
 def start_line_copy(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

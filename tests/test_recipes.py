@@ -104,3 +104,19 @@ def test_cuisine_model_knows_all_cuisines_and_sets_unknown_labels_aside(spark, s
     assert model.stages[-1].getLabels() == cuisines and model.stages[1].numClasses == len(cuisines)
     made_up = training.limit(1).withColumn("cuisine", F.lit("martian"))
     assert [r.cuisine for r in unknown_labels(training.union(made_up), "cuisine", cuisines).collect()] == ["martian"]
+
+
+def test_mixed_layouts_go_to_their_own_readers(spark, tmp_path):
+    # made-up files: an array over many lines with a blank start, one object per line, a broken array, an empty file
+    rows = [{"id": i, "cuisine": "thai", "ingredients": ["é[", "+"]} for i in range(500)]
+    (tmp_path / "a b+c.json").write_text("\n  \n" + json.dumps(rows[:300], indent=1))
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, rows[300:])))
+    (tmp_path / "broken.json").write_text(json.dumps(rows)[:-500])
+    (tmp_path / "empty.json").write_text("\n")
+    good, bad = C.read_recipe_files(spark, str(tmp_path))
+    ids = [r.recipe_id for r in good.collect()]
+    assert set(range(500)) <= set(ids) and bad.count() >= 1
+    (tmp_path / "none").mkdir()
+    (tmp_path / "none" / "empty.json").write_text("\n")
+    good, bad = C.read_recipe_files(spark, str(tmp_path / "none"))
+    assert good.count() == bad.count() == 0
