@@ -28,8 +28,6 @@ SHINGLE = r"(?s)(?= (.{1,12}\S*))"
 UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 #: There, each four characters are a shingle too.
 UNSPACED_SHINGLE = f"(?=({UNSPACED}{{4}}))"
-#: Lines with fewer characters are left alone.
-MIN_CHARS = 20
 #: Lines are near-equal from this similarity on, in percent.
 PERCENT = 80
 #: One line in so many is read to find common shingles: those in more than ``RARE`` of these lines, at most ``COMMON``.
@@ -47,11 +45,14 @@ def shingles(line: str) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, key, line`` of all lines that take part; equal lines share their 128-bit ``key``."""
+    """``doc_id, text_hash, at, key, line`` of all lines that aren't blank; equal lines share their 128-bit ``key``.
+
+    ``doc_id`` and ``text_hash`` name the row, for an id may stand for several texts.
+    """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " ")  # once per text, not once per use of a line
-    lines = docs.select("doc_id", F.posexplode_outer(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "at", F.trim("line").alias("line")).where(F.length("line") >= MIN_CHARS)
-    return lines.select("doc_id", "at", F.unhex(F.md5("line")).alias("key"), "line")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer(F.split(text, "\n")).alias("at", "line"))
+    lines = lines.select("doc_id", "text_hash", "at", F.trim("line").alias("line")).where("line <> ''")
+    return lines.select("doc_id", "text_hash", "at", F.unhex(F.md5("line")).alias("key"), "line")
 
 
 def common_marks(lines: DataFrame) -> Column:
@@ -127,28 +128,29 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text`` and their number in ``lines_dropped``.
 
-    Of each group of near-equal lines the first stays, by ``doc_id`` and then by place.  Lines are
-    compared without surrounding white space; short ones always stay.  A null text stays null; a text
-    may become empty.  Rows that repeat an id are one document and lose the same lines.  Rows without
-    an id are never changed.  All other columns are kept (one named ``lines_dropped`` is replaced).
+    Of each group of near-equal lines the first stays, by ``doc_id``, then by text and place.  Lines are
+    compared without surrounding white space; blank ones always stay.  A null text stays null; a text
+    may become empty.  Rows that share an id but not a text keep their own lines; rows that repeat both
+    are one document and lose the same lines.  Rows without an id are never changed.  All other columns
+    are kept (one named ``lines_dropped`` is replaced).
     """
     docs = docs.drop("lines_dropped")
+    row = ["doc_id", "text_hash"]
     lines = text_lines(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
     groups = connected_components(similar_lines(lines)).withColumnRenamed("node", "key")
-    places = lines.select("doc_id", "at", "key").join(groups, "key", "left").select("doc_id", "at", F.coalesce("component", "key").alias("line_group"))
+    places = lines.select(*row, "at", "key").join(groups, "key", "left").select(F.struct(*row, "at").alias("place"), F.coalesce("component", "key").alias("line_group"))
     places = materialize(places, "line-places")
-    firsts = places.groupBy("line_group").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = places.join(firsts, "line_group")
-    in_first = again.where("doc_id = first_doc").groupBy("line_group").agg(F.min("at").alias("first_at"))
-    again = again.join(in_first, "line_group").where("doc_id <> first_doc OR at <> first_at")
-    dropped = again.groupBy("doc_id").agg(F.collect_set("at").alias("dropped"))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(dropped, "doc_id", "left")
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("lines_dropped"))
+    firsts = places.groupBy("line_group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    again = places.join(firsts, "line_group").where("place <> first").select("place.*")
+    dropped = again.groupBy(*row).agg(F.collect_set("at").alias("dropped"))
+    kept = F.filter(F.split("docs.text", "\n"), lambda line, at: ~F.array_contains("repeats.dropped", at))
+    text = F.when(F.col("repeats.dropped").isNull(), F.col("docs.text")).otherwise(F.array_join(kept, "\n"))
+    same_row = (F.col("docs.doc_id") == F.col("repeats.doc_id")) & (F.xxhash64("docs.text") == F.col("repeats.text_hash"))
+    joined = docs.alias("docs").join(dropped.alias("repeats"), same_row, "left")
+    return joined.select(*[text.alias("text") if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns],
+                         F.when(F.col("repeats.dropped").isNull(), 0).otherwise(F.size("repeats.dropped")).alias("lines_dropped"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines of 20 characters or more that other documents already hold; shorter ones, as in menus, stay."""
+    """Documents without the lines that other documents already hold, such as menus and notices."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
