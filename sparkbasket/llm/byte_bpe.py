@@ -16,6 +16,7 @@ import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -23,15 +24,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from sparkbasket.llm.chunks import chunks, fingerprints
 from sparkbasket.sources.tables import read_table
 
 #: Characters per chunk; a longer text is a chunk of its own.
-CHUNK_CHARS = 1 << 20
-#: Distinct pre-tokens whose ids a worker remembers before it starts afresh.
-CACHE_ENTRIES = 400_000
+CHUNK_CHARS = 1 << 18
+#: Distinct pre-tokens whose ids a worker remembers before it starts afresh, at about 40 bytes each.
+CACHE_ENTRIES = 1 << 20
 
 # Character classes.  A contraction is an apostrophe with s, t, m, d, re, ve or ll behind it.
 LETTER, NUMBER, OTHER, SPACE, INNER_SPACE, LAST_SPACE, LAST_BLANK, SHORT_FORM, LONG_FORM, TEXT_END = range(10)
@@ -141,28 +142,38 @@ class ByteBpe:
         self.starts = np.cumsum(self.lengths) - self.lengths
         #: Merges the pairs of one pre-token: whatever it is given counts as a single piece.
         self.merger = tiktoken.Encoding("pair merging", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
-        self.known: dict[str, list[int]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        #: Fingerprints of the pre-tokens merged so far, ascending; where the ids of each start in ``merged``, and how many there are.
+        self.known, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.merged = np.zeros(0, np.int32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and how many ids each text has."""
         joined, chars, starts, marks = pre_token_starts(texts)
         ends = np.append(starts[1:], len(joined))
         # Equal pre-tokens share a fingerprint, so each distinct one is sliced and merged once.
-        _, first, which = np.unique(fingerprints(chars, starts, ends), return_index=True, return_inverse=True)
-        pieces = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        prints, first, which = np.unique(fingerprints(chars, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > CACHE_ENTRIES:
-            self.known.clear()
-        for piece in set(pieces).difference(self.known):
-            self.known[piece] = self.merger.encode_ordinary(piece)
-        found = [self.known[p] for p in pieces]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
-        counts = sizes[which]
+            self.forget()
+        place = np.searchsorted(self.known, prints)
+        new = np.append(self.known, np.uint64(0))[place] != prints
+        new |= place == len(self.known)
+        if new.any():
+            found = [self.merger.encode_ordinary(joined[a:b]) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.known = np.insert(self.known, place[new], prints[new])
+            self.begins = np.insert(self.begins, place[new], len(self.merged) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, place[new], sizes)
+            self.merged = np.append(self.merged, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())))
+            place = np.searchsorted(self.known, prints)
+        counts = self.sizes[place][which]
         at = np.searchsorted(starts, marks)
         counts[at] = 0  # the marks between texts are no tokens
         so_far = np.cumsum(counts)
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - (so_far - counts), counts)
-        return flat[source + np.arange(len(source))], np.diff(so_far[at], prepend=0)
+        source = np.repeat(self.begins[place][which] - (so_far - counts), counts)
+        return self.merged[source + np.arange(len(source))], np.diff(so_far[at], prepend=0)
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
         """The bytes of ``ids``, each token written up to its own end offset."""
@@ -174,7 +185,7 @@ class ByteBpe:
 
 
 @lru_cache(2)
-def _codec(rank_file: bytes) -> ByteBpe:
+def codec_of(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
@@ -190,7 +201,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text
     comes out per row in; other columns are not read.  Special tokens' strings are ordinary text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(rank_file)
+        codec = codec_of(rank_file)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -214,7 +225,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     kept = [c for c in encoded.columns if c not in ("ids", "ends")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(rank_file)
+        codec = codec_of(rank_file)
         for batch in batches:
             pairs = zip(batch.column("ids"), batch.column("ends"))
             texts = [codec.decode(i.values.to_numpy(), e.values.to_numpy()) for i, e in pairs]
@@ -224,6 +235,29 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     return encoded.mapInArrow(decode, schema)
 
 
+def round_trips(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of each text's ids and of the bytes they decode to.
+
+    The texts are encoded and decoded in one go, so that token lists never leave the task.  Null and empty
+    texts have no tokens.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(rank_file)
+        for batch in batches:
+            sizes, digests, decoded = [], [], []
+            for chunk in chunks(batch.column(1).to_pylist(), CHUNK_CHARS):
+                ids, counts = codec.encode(chunk)
+                for found in np.split(ids, np.cumsum(counts)[:-1]):
+                    sizes.append(len(found))
+                    digests.append(sha256(",".join(map(str, found.tolist())).encode()).hexdigest())
+                    decoded.append(sha256(codec.decode(found, np.cumsum(codec.lengths[found]))).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())], schema.names)
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    schema = StructType([rows.schema["doc_id"], StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())])
+    return rows.mapInArrow(work, schema)
+
+
 def read_rank_file(path: str | None = None) -> bytes:
     """The rank file's content; the default is the multilingual vocabulary in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
@@ -232,8 +266,4 @@ def read_rank_file(path: str | None = None) -> bytes:
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text they decode to, to verify an export."""
-    ranks = read_rank_file()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    counted = encoded.select("*", F.size("ids").cast("long").alias("n_tokens"),
-                             F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
-    return decode_ids(counted, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trips(read_table(spark, data_dir, "documents"), read_rank_file())

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from sparkbasket.llm.byte_bpe import CHUNK_CHARS, codec_of, read_rank_file
 from sparkbasket.llm.chunks import chunks
 from sparkbasket.sources.tables import read_table
 
@@ -33,7 +34,6 @@ END_ID = 1
 NO_CUT, SENTENCE_CUT, HARD_CUT = 1.0, 3.0, 64.0
 #: Sequences shorter than this don't count as free of padding, though their length is a power of two.
 LEAST_FULL = 64
-CHUNK_CHARS = 1 << 20
 
 
 class Cuts:
@@ -141,29 +141,28 @@ def pack_stream(parts: Iterator[tuple[list, list[np.ndarray]]], closes: np.ndarr
         yield settled(cuts.settle(finish=True))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: bytes, length: int = SEQUENCE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of documents with their place in training sequences of at most ``length`` tokens.
 
     One row per piece: ``doc_id, start`` (tokens of its document before it), ``length, tokens``
     (32-bit little-endian ids), ``doc_tokens, sequence_id, offset`` (where it stands in its sequence).
-    ``tokenizer`` is the JSON text of a tokenizer.  Every document ends with ``END_ID``, so null and
+    ``rank_file`` is the content of a byte-level tokenizer's rank file.  Every document ends with ``END_ID``, so null and
     empty texts have that one token.  Rows that repeat an id are packed as documents of their own.
     Documents keep their order within a partition; an empty table gives no rows.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
-        words = [model.decode([i]) for i in range(model.get_vocab_size())]
-        closes = np.array([w.rstrip(" \"')").endswith((".", "!", "?", "\n")) for w in words])
+        codec = codec_of(rank_file)
+        closes = np.zeros(len(codec.lengths), bool)
+        closes[[rank for token, rank in codec.ranks.items() if token.rstrip(b" \"'").endswith((b".", b"!", b"?", b"\n"))]] = True
 
         def encoded() -> Iterator[tuple[list, list[np.ndarray]]]:
             for batch in batches:
                 ids, at = batch.column(0).to_pylist(), 0
                 for part in chunks(batch.column(1).to_pylist(), CHUNK_CHARS):
-                    found = model.encode_batch_fast(part, add_special_tokens=False)
-                    yield ids[at:at + len(part)], [np.array([*e.ids, END_ID], np.uint32) for e in found]
+                    found, counts = codec.encode(part)
+                    ends = np.cumsum(counts)
+                    found = np.insert(found.astype(np.uint32), ends, END_ID)
+                    yield ids[at:at + len(part)], np.split(found, ends[:-1] + np.arange(1, len(part)))
                     at += len(part)
 
         first = TaskContext.get().partitionId() << 33
@@ -179,10 +178,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, id_c
     return rows.mapInArrow(pack, schema)
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's JSON text; the default is the byte-level one in the folder ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return f.read()
+def read_tokenizer(path: str | None = None) -> bytes:
+    """A rank file's content; the default is the English vocabulary in the folder ``TOKENIZER_DIR`` names."""
+    return read_rank_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def pack_table(docs: DataFrame) -> DataFrame:
