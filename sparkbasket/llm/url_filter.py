@@ -1,16 +1,18 @@
 """URL filtering: host rules first, then a character language-model ratio for the rest.
 
-Two variable-order Markov models of URL characters are trained, one on the URLs that the rules
-accept and one on those that they reject.  A character's probability backs off through ever shorter
-contexts; a URL's score is the mean log-likelihood difference per character, and the threshold is
-calibrated on the training URLs.  All counting and scoring are grouped aggregations and equi-joins
-on contexts, so nothing is gathered in one place.  Only built-in functions are used.
+Two variable-order Markov models of URL characters are trained, one on URLs that the rules accept and
+one on URLs that they reject.  A character's probability backs off through ever shorter contexts; a
+URL's score is the mean log-likelihood difference per character, and the threshold is calibrated on
+ruled URLs that the models haven't seen.
+
+A character and its longest context make a sequence.  Each distinct sequence is scored once, from
+tables that hold one row per sequence; a URL then looks its own ones up.  Only built-in functions are
+used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,47 +47,55 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in longest_first], F.lit(None).cast("string"))
 
 
-def _contexts(urls: DataFrame, order: int) -> DataFrame:
-    """One row per character and context length 0 to ``order``: the context and the character that follows it."""
-    chars = F.concat(F.array_repeat(F.lit("\u0002"), order), F.split("url", ""), F.array(F.lit("\u0003")))
-    at = urls.withColumn("chars", chars).select("*", F.explode(F.sequence(F.lit(order + 1), F.size("chars"))).alias("at"))
-    steps = F.array(*[F.struct(F.lit(k).alias("k"), F.concat(*[F.element_at("chars", F.col("at") - j) for j in range(k, 0, -1)],
-                                                             F.lit("")).alias("context")) for k in range(order + 1)])
-    return (at.withColumn("next", F.element_at("chars", F.col("at"))).withColumn("step", F.explode(steps))
-            .drop("chars", "url").select("*", "step.k", "step.context").drop("step"))
+#: Marks before a URL's first and after its last character.
+START, END = "\u0002", "\u0003"
+#: Sequences that all URLs share are looked up in so many places, so that none draws all URLs to one task.
+PLACES = 16
+#: One ruled URL in so many isn't learnt from but used to calibrate.
+HELD_OUT = 5
 
 
-def train_url_models(labelled: DataFrame, order: int = 4) -> DataFrame:
-    """Character counts of accepted and rejected URLs: one row per context with a map from next character to both counts.
-
-    ``labelled`` has ``url`` and ``accepted`` (boolean).  A context's map has at most one entry per
-    distinct character.
-    """
-    n = F.count_if("accepted"), F.count_if(~F.col("accepted"))
-    grams = _contexts(labelled, order).groupBy("k", "context", "next").agg(n[0].alias("good"), n[1].alias("bad"))
-    return grams.groupBy("k", "context").agg(
-        F.sum("good").alias("good"), F.sum("bad").alias("bad"),
-        F.map_from_entries(F.collect_list(F.struct("next", F.struct("good", "bad")))).alias("follow"))
+def url_sequences(urls: DataFrame, order: int) -> DataFrame:
+    """``urls`` with a row per character, the end mark included: the character behind its ``order`` predecessors."""
+    chars = F.concat(F.array_repeat(F.lit(START), order), F.filter(F.split("url", ""), lambda c: c != ""), F.array(F.lit(END)))
+    urls = urls.withColumn("chars", chars)
+    sequences = F.transform(F.sequence(F.lit(1), F.size("chars") - order), lambda at: F.concat(*[F.element_at("chars", at + i) for i in range(order + 1)]))
+    return urls.withColumn("sequence", F.explode(sequences)).drop("chars", "url")
 
 
-def score_urls(urls: DataFrame, model: DataFrame, order: int = 4, strength: float = 2.0,
-               alphabet: int = 256) -> DataFrame:
-    """``page_id, ratio``: mean log-likelihood difference per character, above 0 where the accepted model fits better.
+def score_sequences(counts: DataFrame, order: int, strength: float = 2.0, alphabet: int = 256) -> DataFrame:
+    """``sequence, score``: how much likelier the accepted model finds the last character than the rejected one, as a logarithm.
 
-    Each context length mixes its own relative frequency with the next shorter one's probability,
-    which weighs as ``strength`` observations; below length 0 all ``alphabet`` characters are equal.
+    ``counts`` has each ``sequence`` with its occurrences in accepted and rejected URLs, ``good`` and ``bad``.
+    Each context length mixes its own relative frequency with the next shorter one's probability, which
+    weighs as ``strength`` observations; below length 0 all ``alphabet`` characters are equal.
     """
-    seen = _contexts(urls, order).join(model, ["k", "context"], "left")
-    counts = [F.max(F.when(F.col("k") == k, F.coalesce(c, F.lit(0)))).alias(f"{name}{k}") for k in range(order + 1)
-              for name, c in (("good_all", F.col("good")), ("bad_all", F.col("bad")),
-                              ("good", F.col("follow")[F.col("next")]["good"]), ("bad", F.col("follow")[F.col("next")]["bad"]))]
-
-    def likelihood(name: str) -> Column:
-        return reduce(lambda p, k: (F.col(f"{name}{k}") + strength * p) / (F.col(f"{name}_all{k}") + strength),
-                      range(order + 1), F.lit(1.0 / alphabet))
-
-    return (seen.groupBy("page_id", "at").agg(*counts)
-            .groupBy("page_id").agg(F.avg(F.log(likelihood("good")) - F.log(likelihood("bad"))).alias("ratio")))
+    sides = "good", "bad"
+    totals = counts.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in sides]).first()
+    for length in range(order + 1):
+        known = counts.groupBy(F.col("sequence").substr(order + 1 - length, length + 1).alias("tail")).agg(*[F.sum(s).alias(s) for s in sides])
+        if length:
+            known = known.withColumns({"context": F.col("tail").substr(1, length), "shorter": F.col("tail").substr(2, length)})
+            known = known.join(known.groupBy("context").agg(*[F.sum(s).alias(f"all_{s}") for s in sides]), "context").join(scores, "shorter")
+        else:
+            known = known.select("*", *[F.lit(totals[s]).alias(f"all_{s}") for s in sides], *[F.lit(1 / alphabet).alias(f"p_{s}") for s in sides])
+        scores = known.select(F.col("tail").alias("shorter"), *[((F.col(s) + strength * F.col(f"p_{s}")) / (F.col(f"all_{s}") + strength)).alias(f"p_{s}") for s in sides])
+    return scores.select(F.col("shorter").alias("sequence"), (F.log("p_good") - F.log("p_bad")).alias("score"))
+
+
+def url_ratios(urls: DataFrame, order: int = 4) -> DataFrame:
+    """``key, ratio``: the mean score of each URL's characters, above 0 where the accepted model fits better.
+
+    ``urls`` has ``url, key``, the number of pages ``n``, and ``accepted``: true or false for the URLs to
+    learn from, else null.
+    """
+    rows = url_sequences(urls, order)
+    counts = rows.groupBy("sequence").agg(*[F.coalesce(F.sum(F.when(F.col("accepted") == wanted, F.col("n"))), F.lit(0)).alias(side)
+                                            for side, wanted in (("good", True), ("bad", False))])
+    scores = materialize(score_sequences(materialize(counts, "url-sequences"), order), "sequence-scores")
+    scores = scores.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    rows = rows.select("key", "sequence", F.pmod(F.hash("key"), F.lit(PLACES)).alias("place"))
+    return rows.join(scores, ["sequence", "place"]).groupBy("key").agg(F.avg("score").alias("ratio"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
@@ -108,22 +118,22 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, orde
 
     Pages that a rule fits get its verdict and train the models; the models judge the others.
     A null URL and one without ``://`` have an empty host and path, fit no rule, and are judged on
-    the characters there are (none: ratio of the end mark alone).  Repeated rows are returned as
-    often as they come; rows that share an id but not a URL are scored together.  Only ids and URLs
-    are read.
+    the characters there are (none: ratio of the end mark alone).  Every row is judged by its own URL,
+    whether its id is null, repeated or neither, and comes back once.  Only ids and URLs are read.
     """
     page = pages.select(F.col(id_col).alias("page_id"), F.coalesce(url_col, F.lit("")).alias("url"))
-    page = page.select("*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    page = page.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    accepted = F.col("rule").isin([r for r, verdict in rules if verdict == "allow"])
-    labelled = page.where("rule IS NOT NULL").select("page_id", "url", accepted.alias("accepted"))
-    model = materialize(train_url_models(labelled.drop("page_id"), order), "url-models")
-    scores = materialize(score_urls(page.select("page_id", "url"), model, order), "url-scores")
-    threshold = calibrated_threshold(scores.join(labelled.select("page_id", "accepted"), "page_id"))
-    by_model = F.when(F.coalesce("ratio", F.lit(0.0)) >= threshold, "allow").otherwise("block")
-    by_rule = F.when(accepted, "allow").otherwise("block")
-    return page.join(scores, "page_id", "left").select(
-        "page_id", "host", "path", "rule", F.when(F.col("rule").isNotNull(), by_rule).otherwise(by_model).alias("verdict"), "ratio")
+    page = page.withColumn("key", F.struct(F.xxhash64("url").alias("a"), F.hash("url").alias("b")))  # 96 bits in place of long texts
+    host, path = url_host(F.col("url")), url_path(F.col("url"))
+    page = page.select("*", host.alias("host"), path.alias("path")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    accepted = F.when(F.col("rule").isNotNull(), F.col("rule").isin([r for r, verdict in rules if verdict == "allow"]))
+    urls = page.groupBy("url", "key").agg(F.first(accepted).alias("ruled"), F.count(F.lit(1)).alias("n"))
+    held_out = F.pmod("key.a", F.lit(HELD_OUT)) == 0
+    urls = materialize(urls.withColumn("accepted", F.when(~held_out, F.col("ruled"))), "urls")
+    ratios = materialize(url_ratios(urls, order), "url-ratios")
+    unseen = urls.where(held_out & F.col("ruled").isNotNull()).select("key", F.col("ruled").alias("accepted"))
+    threshold = calibrated_threshold(ratios.join(unseen, "key"))
+    allowed = F.coalesce(accepted, F.col("ratio") >= threshold)
+    return page.join(ratios, "key").select("page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"), "ratio")
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
