@@ -1,16 +1,19 @@
 """Secrets in text: known credential shapes, and literals assigned to names that sound sensitive.
 
 Besides three fixed patterns, a small lexer reads source and configuration syntax into pairs of a
-name and a literal (``db.password: "..."``, ``apiKey => '...'``, ``SECRET=...``).  A value that is
-itself an earlier name stands for that name's literal, so ``x = "..."; password = x`` finds the
-first literal.  A literal counts as a secret when its name is sensitive enough and its characters
-look random enough.  Each text is read on its own, so the scan needs no shuffle.
+name and a literal (``db.password: "..."``, ``apiKey => '...'``, ``SECRET=...``): strings with escapes,
+in triple quotes or backquotes, strings joined from parts, values behind a type or on the next line.
+A value that is itself a name stands for that name's literal, whether it is defined before or after, so
+``x = "..."; password = x`` finds the first literal.  A literal counts as a secret when its name is
+sensitive enough and its characters look random enough.  Each text is read on its own, so the scan
+needs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,11 +32,21 @@ KINDS = ("assign", "access", "hex", "named")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
              "token": 0.9, "apikey": 0.9, "private": 0.7, "auth": 0.7, "signature": 0.6, "key": 0.6, "salt": 0.6}
 
-#: A name, an assignment sign, and a quoted value or the place where a bare one starts, which may hold further pairs.
-PAIR = re.compile(r"""(?<![\w.-])[.-]*+([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}(?:"([^"\n]*)"|'([^'\n]*)'|\$?\{?(?=[^\s"'`,;(){}<>\[\]]))""")
+#: A name and an assignment sign.
+TARGET = re.compile(r"""(?<![\w.-])[.-]*+([A-Za-z_][\w.-]*+)[?!]?["'`\]]{0,2}[ \t]{0,8}(?::=|=>|={1,3}|:)[ \t]{0,8}""")
+#: A string: in triple quotes, in quotes with escapes, or in backquotes.
+STRING = re.compile(r'''(?s:[rbufRBUF@$]{0,2}(?:"""((?:[^\\]|\\.)*?)"""|\'\'\'((?:[^\\]|\\.)*?)\'\'\'|"((?:[^"\\\n]|\\.)*+)"|\'((?:[^\'\\\n]|\\.)*+)\'|`([^`]*+)`))''')
+#: What stands between the parts of a joined string.
+JOINT = re.compile(r"""[ \t]*+(?:[+.&]\s*+|\\\n[ \t]*+)?(?=[rbufRBUF@$]{0,2}["'`])""")
+#: A type between a name and its value, and a value that stands indented on the next line.
+TYPE = re.compile(r"[A-Za-z_][\w.<>\[\]|? ]{0,60}?[ \t]*=(?!=)[ \t]*")
+NEXT_LINE = re.compile(r"(?:[|>][+-]?[ \t]*)?\n([ \t]+)(?![-#]|[\w.-]+[ \t]*[:=])")
 BARE = re.compile(r"""[^\s"'`,;(){}<>\[\]]+""")
+REFERENCE = re.compile(r"""["'`]?\$?\{?""")  # or a quote that is never closed
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 MIN_LITERAL, MIN_SCORE = 8, 1.8
+#: A longer value is no name.
+MAX_NAME = 200
 #: From this weight on, a name makes a literal without a digit a secret too, if it is quoted or mixes cases or symbols.
 STRONG = 0.9
 
@@ -55,42 +68,96 @@ def mixed(letters: Counter[str]) -> bool:
     return any(c.isupper() for c in letters) and any(c.islower() for c in letters) or any(not (c.isalnum() or c in "_.") for c in letters)
 
 
+def read_string(text: str, at: int) -> tuple[int, int] | None:
+    """Where the string that starts at ``at`` has its content, from the first to the last of its joined parts."""
+    part = STRING.match(text, at)
+    if not part:
+        return None
+    start, end = part.span(part.lastindex)
+    while (joint := JOINT.match(text, part.end())) and (part := STRING.match(text, joint.end())):
+        end = part.end(part.lastindex)
+    return start, end
+
+
+def value_start(text: str, target: re.Match) -> int:
+    """Where the value of a target begins: past a type, or on the next line if that is indented further."""
+    at = target.end()
+    if text[target.end(1):at].strip(" \t\"'`]?!") == ":":
+        if annotated := TYPE.match(text, at):
+            return annotated.end()
+        if below := NEXT_LINE.match(text, at):
+            line = text.rfind("\n", 0, target.start()) + 1
+            if len(below[1]) > len(text[line:target.start(1)]) - len(text[line:target.start(1)].lstrip()):
+                return below.end()
+    return at
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
     """Where literals stand that reach a sensitive name, directly or through other names.
 
-    Bare values that hold further pairs (``INFO: pwd=...``) end together, so each one's characters
-    are counted by taking away from those of the one before.
+    Of a name's definitions, the last one before its use counts, or else the first one after it.  Bare
+    values that hold further pairs (``INFO: pwd=...``) end together, so each one's characters are counted
+    by taking away from those of the one before.
     """
-    constants: dict[str, tuple[int, int]] = {}
-    found, letters, counted, bare_end = [], Counter(), (0, 0), 0
-    for pair in PAIR.finditer(text):
-        span = pair.span(pair.lastindex)
-        if pair.lastindex == 1:
-            if pair.end() >= bare_end:
-                bare_end = BARE.match(text, pair.end()).end()
-            span = (pair.end(), bare_end)
-            span = constants.get(text[slice(*span)], span)
-        constants[pair[1]] = span
-        if span[1] - span[0] < MIN_LITERAL or not (weight := name_weight(pair[1])):
+    latest: dict[str, int] = {}  # the number of each name's definition
+    first: dict[str, int] = {}
+    pairs: list[tuple[str, tuple[int, int], bool]] = []
+    origin: list[int] = []  # the pair whose literal each pair has
+    bare_end = string_end = 0
+    for target in TARGET.finditer(text):
+        at = value_start(text, target)
+        span = read_string(text, at) if at >= string_end else None  # what a string holds is read as bare pairs
+        quoted = span is not None
+        if quoted:
+            string_end = span[1]
+        else:
+            at = REFERENCE.match(text, at).end()
+            if at >= bare_end:
+                if not (value := BARE.match(text, at)):
+                    continue
+                bare_end = value.end()
+            span = at, bare_end
+        number = len(pairs)
+        pairs.append((target[1], span, quoted))
+        origin.append(number if quoted or span[1] - span[0] > MAX_NAME else latest.get(text[slice(*span)], number))
+        latest[target[1]] = number
+        first.setdefault(target[1], number)
+    found, letters, counted = [], Counter(), (0, 0)
+    for number, (name, span, quoted) in enumerate(pairs):
+        if not (weight := name_weight(name)):
+            continue
+        seen = set()
+        while number not in seen:  # follow names to a literal; a circle has none
+            seen.add(number)
+            _, span, quoted = pairs[number]
+            if origin[number] == number and not quoted and span[1] - span[0] <= MAX_NAME:
+                origin[number] = first.get(text[slice(*span)], number)
+            number = origin[number]
+        for passed in seen:
+            origin[passed] = number
+        if span[1] - span[0] < MIN_LITERAL:
             continue
-        if span[1] == counted[1] and span[0] >= counted[0]:
+        if not quoted and span[1] == counted[1] and span[0] >= counted[0]:
             letters = letters - Counter(text[counted[0]:span[0]])
         else:
             letters = Counter(text[slice(*span)])
         counted = span
-        called = pair.lastindex == 1 and text[span[1]:span[1] + 1] == "("  # a function's name is no literal
-        told = any(c.isdigit() for c in letters) or weight >= STRONG and not called and (text[span[0] - 1] in "\"'" or mixed(letters))
+        called = not quoted and text[span[1]:span[1] + 1] == "("  # a function's name is no literal
+        told = any(c.isdigit() for c in letters) or weight >= STRONG and not called and (quoted or mixed(letters))
         if told and weight * randomness(letters) >= MIN_SCORE:
             found.append(span)
     return found
 
 
-def covered(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
-    """Whether the spans, sorted by start, together leave nothing of ``start`` to ``end`` open."""
-    for a, b, _ in spans:
-        if a <= start < b:
-            start = b
-    return start >= end
+def joined_spans(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The stretches that spans, sorted by start, cover together."""
+    stretches: list[tuple[int, int]] = []
+    for start, end, _ in spans:
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1] = stretches[-1][0], max(end, stretches[-1][1])
+        else:
+            stretches.append((start, end))
+    return stretches
 
 
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
@@ -103,9 +170,10 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
-        known = sorted(spans)
+        known = joined_spans(sorted(spans))
         for start, end in dict.fromkeys(named_literals(text)):
-            if not covered(start, end, known):
+            at = bisect_right(known, start, key=lambda stretch: stretch[0]) - 1
+            if at < 0 or known[at][1] < end:
                 spans.append((start, end, "named"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
