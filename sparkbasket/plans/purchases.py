@@ -6,7 +6,7 @@ buyers).  Money is summed exactly, in cents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -140,6 +140,19 @@ def also_bought_products(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return best.select("product", "rank", "other_product", "n_buyers")
 
 
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the buyers who first bought in a month, how many bought in each month since, and for how much.
+
+    Purchases are first summed per buyer and month, so even the busiest buyer has few rows to look through.
+    """
+    months = read_table(spark, data_dir, "purchases").groupBy("buyer", F.trunc("bought_at", "month").alias("month")).agg(F.sum(cents("cost")).alias("c"))
+    months = months.withColumn("cohort", F.min("month").over(Window.partitionBy("buyer")))
+    after = F.months_between("month", "cohort").cast("int")
+    kept = months.groupBy("cohort", after.alias("months_after")).agg(F.count(F.lit(1)).alias("n_buyers"), F.coalesce(F.sum("c"), F.lit(0)).alias("c"))
+    everyone = F.max("n_buyers").over(Window.partitionBy("cohort"))  # all of them bought in the first month
+    return kept.select("cohort", "months_after", "n_buyers", (F.col("n_buyers") / everyone).alias("share"), (F.col("c").cast("double") / 100).alias("revenue"))
+
+
 def read_purchase_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Headerless ``buyer,product,cost,bought_at`` files to typed purchases, plus the lines set aside.
 
@@ -209,3 +222,12 @@ pairs AS (SELECT a.product, o.product AS other_product, count(*)::BIGINT AS n_bu
 ranked AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY n_buyers DESC, other_product)::INTEGER AS rank FROM pairs)
 SELECT product, rank, other_product, n_buyers FROM ranked WHERE rank <= 10
 """
+
+BUYER_RETENTION_SQL = """
+WITH p AS (SELECT buyer, date_trunc('month', bought_at)::DATE AS month, round(cost * 100)::BIGINT AS c FROM purchases),
+first AS (SELECT buyer, min(month) AS cohort FROM p GROUP BY buyer),
+sizes AS (SELECT cohort, count(*) AS n FROM first GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_after, count(DISTINCT buyer)::BIGINT AS n_buyers,
+       count(DISTINCT buyer) / any_value(n) AS share, coalesce(sum(c), 0)::DOUBLE / 100 AS revenue
+FROM p JOIN first USING (buyer) JOIN sizes USING (cohort) GROUP BY cohort, month
+"""

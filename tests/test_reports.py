@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from conftest import assert_matches_sql
 
+from sparkbasket.operators.relational import compare_tables
 from sparkbasket.plans import identity, landed, purchases, recommend
 from sparkbasket.sources import text
 from sparkbasket.sources.tables import KeyedTable
@@ -129,3 +130,18 @@ def test_cross_validation_errors(spark):
     one = recommend.cross_validate(folds.where("fold = 1"), rank=2, iterations=1).collect()
     assert len(one) == 1 and one[0]["n_scored"] == 0 and one[0]["rmse"] is None
     assert recommend.cross_validate(folds.limit(0)).count() == 0
+
+
+def test_tables_are_compared_by_key(spark):
+    schema = "id string, a string, b int, skipped int"
+    source = spark.createDataFrame([("same", "x", None, 1), ("gone", None, None, 1), ("both", "x", 1, 1), ("null", None, 1, 1)], schema)
+    target = spark.createDataFrame([("same", "x", None, 2), ("new", "x", 1, 2), ("both", "X", None, 2), ("null", "", 1, 2)], schema)
+    found = {tuple(r) for r in compare_tables(source, target, "id", ["skipped"]).collect()}
+    assert found == {("gone", "missing", None, None, None), ("new", "added", None, None, None), ("both", "changed", "a", "x", "X"),
+                     ("both", "changed", "b", "1", None), ("null", "changed", "a", None, "")}
+    assert compare_tables(source, source, "id").isEmpty()
+
+
+def test_buyer_retention_matches_sql(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        assert_matches_sql(purchases.buyer_retention(spark, folder), folder, purchases.BUYER_RETENTION_SQL)
