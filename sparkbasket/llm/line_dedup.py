@@ -1,18 +1,15 @@
 """Line-level deduplication: of lines that are nearly equal anywhere in the collection, one stays.
 
-Lines are compared by the Jaccard similarity of their character shingles.  If two sets are similar
-enough, they share a shingle among the first few of each in any common order, so only lines that do are
-compared; shingles known to be common stand last.  A large group of near copies never becomes all of
-its pairs: each line is first compared with two lines drawn for each shingle, then only with lines that
-are still in other groups.  No link between two groups is missed.  Only built-in functions are used,
-and line texts travel only for lines that have a likely partner.
+Lines are compared by the Jaccard similarity of their character shingles.  Candidates come from MinHash
+signatures: lines that agree in a whole band of their signature are compared in full.  A pair at the
+threshold meets with a probability of about 99 %, a closer one almost surely.  A large group of near copies
+never becomes all of its pairs: each line is first compared with two lines drawn for each of its bands,
+then only with lines that are still in other groups.  Only built-in functions are used, and line texts
+travel only for lines that share a band.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,28 +17,24 @@ from sparkbasket.llm.components import connected_components
 from sparkbasket.sources.tables import read_table
 from sparkbasket.sources.workspace import materialize
 
-#: White space within a line.
-BLANKS = r"[\x20\x09\x0B-\x0D]+"
-#: A shingle is the twelve characters from the start of a word, and on to the end of the word they reach.
-SHINGLE = r"(?s)(?= (.{1,12}\S*))"
+#: White space within a line that isn't a single space already.
+BLANKS = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
+#: Shingles start after every character but the frequent small letters a-i, k-p, r-v and y: after each blank, sign,
+#: digit and capital, and everywhere in Chinese or Thai.  Listing the others is several times faster than excluding these.
+START = r"\x00-`jqwxz{-\xFF\u0100-\x{10FFFF}"
 #: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
 UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
-#: There, each four characters are a shingle too.
-UNSPACED_SHINGLE = f"(?=({UNSPACED}{{4}}))"
+#: A shingle has four characters of those, or else twelve and runs on to the next start; together they cover the line.
+SHINGLE = f"(?s)[{START}](?=({UNSPACED}{{4}}|.{{1,12}}+[a-ik-pr-vy]*+))"
 #: Lines are near-equal from this similarity on, in percent.
 PERCENT = 80
-#: One line in so many is read to find common shingles: those in more than ``RARE`` of these lines, at most ``COMMON``.
-SAMPLED, RARE, COMMON = 16, 8, 1 << 14
-#: Common shingles are marked in so many slots.  Others that share a slot only stand later in the order.
-MARKS = 1 << 18
-#: A set's outline has a bit for each of 64 slots in each of so many numbers.
-OUTLINE = 2
+#: A signature has so many bands of so many values.
+BANDS, BAND_VALUES = 8, 3
 
 
 def shingles(line: str) -> Column:
-    """The character shingles of a line whose words are parted by single spaces; together they cover all of it."""
-    spaced = F.regexp_extract_all(F.concat(F.lit(" "), F.col(line)), F.lit(SHINGLE), F.lit(1))
-    return F.when(F.col(line).rlike(UNSPACED), F.concat(spaced, F.regexp_extract_all(line, F.lit(UNSPACED_SHINGLE), F.lit(1)))).otherwise(spaced)
+    """The character shingles of a line, repeats included."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), F.col(line)), F.lit(SHINGLE), F.lit(1))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -55,74 +48,50 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "text_hash", "at", F.unhex(F.md5("line")).alias("key"), "line")
 
 
-def common_marks(lines: DataFrame) -> Column:
-    """A byte per slot, 1 for those of common shingles."""
-    some = lines.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
-    found = some.select("key", F.explode(shingles("line")).alias("shingle")).select("key", F.hash("shingle").alias("h")).distinct()
-    top = found.groupBy("h").count().where(F.col("count") > RARE).orderBy(F.desc("count"), "h").limit(COMMON)
-    marks = bytearray(MARKS)
-    for row in top.collect():
-        marks[row["h"] % MARKS] = 1
-    return F.lit(marks)
-
-
-def line_posts(lines: DataFrame) -> DataFrame:
-    """``shingle, key, n, outline_0, ...``: the first shingles of each distinct line, enough to meet every similar line's."""
-    marks = common_marks(lines)
-
-    def place(shingle: Column) -> Column:
-        h = F.hash(shingle).cast("long")
-        common = F.substring(marks, F.pmod(h, F.lit(MARKS)).cast("int") + 1, F.lit(1)) == F.lit(bytearray([1]))
-        return F.when(common, h + (1 << 33)).otherwise(h)
+def line_bands(lines: DataFrame) -> DataFrame:
+    """``key, bands`` of each distinct line; similar lines are likely to have one of the numbers in common.
 
-    def outline(i: int) -> Column:
-        def mark(bits: Column, h: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))
-            return F.when(F.pmod(F.shiftright(h, 6), F.lit(OUTLINE)) == i, bits.bitwiseOR(bit)).otherwise(bits)
-
-        return F.aggregate("places", F.lit(0).cast("long"), mark).alias(f"outline_{i}")
-
-    sets = lines.select("key", F.sort_array(F.transform(F.array_distinct(shingles("line")), place)).alias("places"))
-    n = F.size("places")
-    first = F.slice("places", 1, n - F.ceil(n * PERCENT / 100).cast("int") + 1)
-    sets = sets.select("key", n.alias("n"), *map(outline, range(OUTLINE)), first.alias("first"))  # once per line, not once per shingle
-    return sets.select("key", "n", *[f"outline_{i}" for i in range(OUTLINE)], F.explode("first").alias("shingle")).distinct()
+    Each shingle is hashed once.  The range of hashes is cut into bins, and the smallest hash in each bin
+    is one value of the signature.  A band takes the values from its first bin on; where a short line
+    leaves bins empty, the next ones stand in.
+    """
+    place = F.transform(shingles("line"), lambda s: (F.hash(s).cast("long") + (1 << 31)) * (BANDS * BAND_VALUES))
+    hashed = lines.select("key", F.sort_array(place).alias("places"))
+    least = F.filter("places", lambda x, i: (i == 0) | (F.shiftright(x, 32) != F.shiftright(F.get("places", i - 1), 32)))
+    signed = hashed.select("key", least.alias("least"))
 
+    def band(number: int) -> Column:
+        following = F.filter("least", lambda x: x >= (number * BAND_VALUES) << 32)
+        return F.xxhash64(F.slice(F.concat(following, "least"), 1, BAND_VALUES))
 
-def may_link(a: str, b: str) -> Column:
-    """Whether two sets may be similar enough: sizes and outlines tell how many shingles at least only one of them has."""
-    apart = reduce(add, [F.bit_count(F.col(f"{a}outline_{i}").bitwiseXOR(F.col(f"{b}outline_{i}"))) for i in range(OUTLINE)])
-    sizes = F.col(f"{a}n"), F.col(f"{b}n")
-    return F.greatest(apart, F.abs(sizes[0] - sizes[1])) * (100 + PERCENT) <= (sizes[0] + sizes[1]) * (100 - PERCENT)
+    bands = [f"band_{i}" for i in range(BANDS)]
+    found = signed.select("key", *[band(i).alias(name) for i, name in enumerate(bands)]).distinct()
+    return found.select("key", F.array_distinct(F.array(*bands)).alias("bands"))
 
 
-def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The links ``a, b`` among pairs of keys, by their lines' full sets."""
-    pairs = materialize(pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = materialize(lines.select("key", "line").join(needed, "key", "left_semi").dropDuplicates(["key"]), "line-texts")
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    sets = both.select("a", "b", F.array_distinct(shingles("line_a")).alias("set_a"), F.array_distinct(shingles("line_b")).alias("set_b"))
+    pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return materialize(sets.where(shared * 100 >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "line-links")
+    return materialize(both.where(shared * (100 + PERCENT) >= PERCENT * (F.size("set_a") + F.size("set_b"))).select("a", "b"), "line-links")
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between keys of different lines, enough to join all whose similarity is at least ``PERCENT``."""
-    posts = materialize(line_posts(lines), "line-posts")
-    facts = ["key", "n", *[f"outline_{i}" for i in range(OUTLINE)]]
-    draw = F.xxhash64("key", "shingle")  # each shingle draws its own two, so a line meets many others
-    drawn = posts.groupBy("shingle").agg(F.min(draw).alias("low"), F.max(draw).alias("high")).where("low <> high")
-    posts = materialize(posts.join(materialize(drawn, "line-draws"), "shingle"), "shared-shingles")
-    hubs = posts.where((draw == F.col("low")) | (draw == F.col("high"))).select("shingle", *[F.col(c).alias(f"hub_{c}") for c in facts])
-    met = posts.join(hubs, "shingle").where(F.expr("key <> hub_key") & may_link("", "hub_"))
-    links = verified(met.select("key", F.col("hub_key").alias("other")), lines)
+    """Links ``a, b`` between keys of different lines, enough to join all that share a band and are similar."""
+    bands = materialize(line_bands(lines), "line-bands").select("key", F.explode("bands").alias("band"))
+    draw = F.xxhash64("key", "band")  # each band draws its own two, so a line meets many others
+    drawn = bands.groupBy("band").agg(F.min(draw).alias("low"), F.max(draw).alias("high")).where("low <> high")
+    posts = materialize(bands.join(drawn, "band"), "shared-bands")
+    texts = lines.select("key", "line").join(posts.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    sets = materialize(texts.select("key", F.array_distinct(F.transform(shingles("line"), lambda s: F.xxhash64(s)))), "line-sets")
+    hubs = posts.where((draw == F.col("low")) | (draw == F.col("high"))).select("band", F.col("key").alias("other"))
+    links = verified(posts.join(hubs, "band").where("key <> other"), sets)
 
     groups = connected_components(links).withColumnRenamed("node", "key")
-    posts = posts.join(groups, "key", "left").select("shingle", *facts, F.coalesce("component", "key").alias("group"))
-    others = posts.select("shingle", *[F.col(c).alias(f"other_{c}") for c in [*facts, "group"]])
-    across = posts.join(others, "shingle").where(F.expr("key < other_key AND group <> other_group") & may_link("", "other_"))
-    return links.union(verified(across.select("key", F.col("other_key").alias("other")), lines))
+    posts = posts.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
+    others = posts.select("band", F.col("key").alias("other"), F.col("group").alias("other_group"))
+    return links.union(verified(posts.join(others, "band").where("key < other AND group <> other_group"), sets))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
