@@ -4,8 +4,9 @@ Lines are compared by the Jaccard similarity of their character shingles.  Candi
 signatures: lines that agree in a whole band of their signature are compared in full.  A pair at the
 threshold meets with a probability of about 99 %, a closer one almost surely.  A large group of near copies
 never becomes all of its pairs: each line is first compared with two lines drawn for each of its bands,
-then only with lines that are still in other groups.  Only built-in functions are used, and line texts
-travel only for lines that share a band.
+then only with lines that are still in other groups, and of these only pairs whose sizes and parities
+allow a link leave the join.  Only built-in functions are used, and line texts travel only for lines that
+share a band.
 """
 
 from __future__ import annotations
@@ -69,6 +70,17 @@ def line_bands(lines: DataFrame) -> DataFrame:
     return found.select("key", F.array_distinct(F.array(*bands)).alias("bands"))
 
 
+def parity(half: int) -> Column:
+    """A bit for each of 64 slots, set if an odd number of the set's shingles fall into it; two halves make 128 slots."""
+    return F.expr(f"aggregate(filter(shingles, h -> (h & 64) = {64 * half}), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int)))")
+
+
+def may_link() -> Column:
+    """Whether two sets can be similar: each parity that differs stands for a shingle that only one of them has."""
+    differ = F.bit_count(F.col("even").bitwiseXOR(F.col("other_even"))) + F.bit_count(F.col("odd").bitwiseXOR(F.col("other_odd")))
+    return F.greatest(differ, F.abs(F.col("n") - F.col("other_n"))) * (100 + PERCENT) <= (F.col("n") + F.col("other_n")) * (100 - PERCENT)
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The links ``a, b`` among pairs of keys, by their lines' full sets."""
     pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
@@ -84,14 +96,18 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     drawn = bands.groupBy("band").agg(F.min(draw).alias("low"), F.max(draw).alias("high")).where("low <> high")
     posts = materialize(bands.join(drawn, "band"), "shared-bands")
     texts = lines.select("key", "line").join(posts.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
-    sets = materialize(texts.select("key", F.array_distinct(F.transform(shingles("line"), lambda s: F.xxhash64(s)))), "line-sets")
+    sets = materialize(texts.select("key", F.array_distinct(F.transform(shingles("line"), lambda s: F.xxhash64(s))).alias("shingles")), "line-sets")
     hubs = posts.where((draw == F.col("low")) | (draw == F.col("high"))).select("band", F.col("key").alias("other"))
     links = verified(posts.join(hubs, "band").where("key <> other"), sets)
 
     groups = connected_components(links).withColumnRenamed("node", "key")
     posts = posts.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
-    others = posts.select("band", F.col("key").alias("other"), F.col("group").alias("other_group"))
-    return links.union(verified(posts.join(others, "band").where("key < other AND group <> other_group"), sets))
+    mixed = posts.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
+    outlines = sets.select("key", F.size("shingles").alias("n"), parity(0).alias("even"), parity(1).alias("odd"))
+    posts = materialize(posts.join(mixed, "band", "left_semi").join(outlines, "key"), "open-bands")
+    others = posts.select("band", *[F.col(c).alias(f"other_{c}") for c in ("key", "group", "n", "even", "odd")])
+    near = posts.join(others, "band").where("key < other_key AND group <> other_group").where(may_link())
+    return links.union(verified(near.withColumnRenamed("other_key", "other"), sets))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
