@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     points every node's larger neighbours, then its smaller ones, at the smallest node near it, until
     nothing changes; a chain of n nodes takes about log n rounds.  Every round is written to the
     shared folder, so a lost executor costs one round at most.  A node with very many links is
-    aggregated on the map side and joined as a split partition.
+    aggregated on the map side and joined as a split partition.  The joins are merge joins: a broadcast
+    of each round's nodes would pile up in the driver's memory.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     seen = None
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        edges = (larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = (larger.join(lowest.hint("merge"), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lowest).distinct())

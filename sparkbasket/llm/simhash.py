@@ -4,7 +4,8 @@ Of two fingerprints that differ in at most three bits, one 32-bit half differs i
 anchors of a half are the words of a Hamming code (its last bit is a code of its own), so every half
 lies within one bit of an anchor, its home.  A half one bit away lies within two bits of that anchor.
 Each fingerprint therefore stays at its home and visits all anchors within two bits, at most 17, and
-is compared with those at home there.  Equal fingerprints are folded into one first.
+is compared with those at home there.  Equal fingerprints are folded into one first.  All joins are merge
+joins, as their tables grow with the documents: none passes through the driver, as a broadcast would.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     posts = anchor_posts(prints)
     homes = posts.where("at_home").select("anchor", F.col("fingerprint").alias("low"))
     near = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= DISTANCE
-    met = homes.join(posts.select("anchor", F.col("fingerprint").alias("high")), "anchor").where((F.col("low") < F.col("high")) & near)
+    met = homes.join(posts.select("anchor", F.col("fingerprint").alias("high")).hint("merge"), "anchor").where((F.col("low") < F.col("high")) & near)
     return met.select("low", "high").distinct()
 
 
@@ -106,11 +107,11 @@ def simhash_groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text
     prints = materialize(marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("keeper")), "distinct-fingerprints")
     links = materialize(fingerprint_links(prints), "fingerprint-links")
     groups = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "fingerprint")
-    members = prints.join(groups, "fingerprint", "left").select("fingerprint", "keeper", F.coalesce("component", "fingerprint").alias("component"))
+    members = prints.join(groups.hint("merge"), "fingerprint", "left").select("fingerprint", "keeper", F.coalesce("component", "fingerprint").alias("component"))
     members = materialize(members, "fingerprint-groups")
     smallest = members.groupBy("component").agg(F.min("keeper").alias("component_id"))
-    found = members.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(found, "fingerprint", "left").select(
+    found = members.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(found.hint("merge"), "fingerprint", "left").select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 

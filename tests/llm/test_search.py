@@ -182,3 +182,11 @@ def test_words_of_odd_texts(spark, docs, texts):
     expected = Counter((i, w) for i, t in texts.items() for w in re.findall("[A-Za-zÀ-ÿ]+", lower(t)))
     assert found == expected and (6, "É") in found
     assert spelling.spelling_variants(spelling.text_words(docs.limit(0))).count() == 0
+
+
+def test_fingerprint_joins_broadcast_nothing(spark):
+    """Tables that grow with the documents would fill the driver's memory on their way to the tasks."""
+    docs = spark.createDataFrame([(i, f"one two three four five {i % 3}") for i in range(9)], "doc_id long, text string")
+    prints = simhash.document_fingerprints(docs, 3).select("fingerprint").distinct()
+    for found in (simhash.fingerprint_links(prints), simhash.simhash_groups(docs, 3)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
