@@ -4,10 +4,10 @@ Every word is a restaurant whose customers are the words that follow it, and all
 parent over the whole vocabulary.  Seatings are drawn by Gibbs sweeps: each pair of words takes its
 tables given the parent's probabilities, and each table sends one customer to the parent.  Within a
 sweep all pairs are drawn at once, so a very frequent word's restaurant is spread over many tasks.
-A pair seen once has one table and counts for the parent only, so it needn't be stored.
+A pair seen once always has one table, so only repeated pairs are drawn.
 
 The probability of a word after another is then the parent's, times what the restaurant leaves to its
-parent, times a gain if the pair was seen more than once.  A text's score is a sum over its words and
+parent, times a gain if the pair was seen.  A text's score is a sum over its words and
 pairs.  Both tables grow with the collection; their most frequent entries are broadcast, at a fixed
 number, and all other words and pairs meet their entries in a join.
 """
@@ -107,12 +107,12 @@ def pairs_of(words: np.ndarray) -> np.ndarray:
     return ((np.append(END, code[:-1]) << np.uint64(32)) | code).view(np.int64)
 
 
-def repeated_pairs(docs: DataFrame) -> DataFrame:
-    """``pair, n`` of all pairs of neighbouring words that occur more than once."""
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """``pair, n`` of all pairs of neighbouring words."""
     def count(words: np.ndarray, ends: np.ndarray, rows: pa.RecordBatch) -> dict:
         return dict(zip(("pair", "n"), np.unique(pairs_of(words), return_counts=True)))
 
-    return map_tokens(docs, "pair long, n long", count).groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1")
+    return map_tokens(docs, "pair long, n long", count).groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def vocabulary_model(counts: DataFrame, distinct: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -134,15 +134,17 @@ def word_code(column: str) -> Column:
     return F.shiftrightunsigned(column, 32)
 
 
-def restaurants(pairs: DataFrame, counts: DataFrame, discount: float) -> tuple[DataFrame, float]:
+def restaurants(pairs: DataFrame, singles: DataFrame, counts: DataFrame, discount: float) -> tuple[DataFrame, float]:
     """``code, n, open, parent`` of every word, and the parent's probability of an unknown word.
 
     ``open`` is the weight that the word's restaurant leaves to the parent, and ``parent`` the parent's
-    probability of the word, given the ``tables`` of each pair.
+    probability of the word, given the ``tables`` of each repeated pair and how many ``singles``, pairs seen
+    once, begin with each word.
     """
     kept, joined = F.col("n") - discount * F.col("tables"), F.col("n") - F.col("tables")
     seated = pairs.select(word_code("pair").alias("code"), F.lit(0).alias("n"), kept.alias("kept"), F.lit(0.0).alias("joined")).union(
         pairs.select(F.col("pair").bitwiseAND(0xFFFFFFFF), F.lit(0), F.lit(0.0), joined)).union(
+        singles.select("code", F.lit(0), (1 - discount) * F.col("singles"), F.lit(0.0))).union(
         counts.select(word_code("word"), "n", F.lit(0.0), F.lit(0.0)))
     words = seated.groupBy("code").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("joined").alias("joined"))
     sent = F.greatest(F.round(F.col("n") - F.col("joined")).cast("long"), F.lit(1))
@@ -182,20 +184,21 @@ def seated_pairs(pairs: DataFrame, discount: float, sweep: int) -> DataFrame:
 
 
 def train(docs: DataFrame, counts: DataFrame, total: int) -> tuple[DataFrame, DataFrame, float]:
-    """The model: ``word, n, gain`` of every word, ``pair, n, gain`` of repeated pairs, and an unknown word's gain.
+    """The model: ``word, n, gain`` of every word, ``pair, n, gain`` of every pair, and an unknown word's gain.
 
     The log10 probability of a text is the sum of the gains of its words, its end and its pairs.  A
     word's gain holds its own probability under the parent and what it leaves to the next word's.
     """
-    pairs = materialize(repeated_pairs(docs), "word-pairs")
-    repeated, twice = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 2)).first()
-    discount = discount_of(total - repeated, twice)
-    pairs = pairs.withColumn("tables", F.lit(1.0))
+    pairs = materialize(pair_counts(docs), "word-pairs").withColumn("tables", F.lit(1.0))
+    discount = discount_of(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    once, repeated = pairs.where("n = 1"), pairs.where("n > 1")
+    singles = materialize(once.groupBy(word_code("pair").alias("code")).agg(F.count(F.lit(1)).alias("singles")), "single-pairs")
     for sweep in range(SWEEPS):
-        words, _ = restaurants(pairs, counts, discount)
-        pairs = materialize(seated_pairs(with_opening(pairs, words), discount, sweep), "seated-pairs")
-    words, unknown = restaurants(pairs, counts, discount)
-    gains = with_opening(pairs, words).select("pair", "n", F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("opening")).alias("gain"))
+        words, _ = restaurants(repeated, singles, counts, discount)
+        repeated = materialize(seated_pairs(with_opening(repeated, words), discount, sweep), "seated-pairs")
+    words, unknown = restaurants(repeated, singles, counts, discount)
+    gains = with_opening(once.unionByName(repeated), words).select(
+        "pair", "n", F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("opening")).alias("gain"))
     gain = F.log10(F.col("open") / (STRENGTH + F.col("n"))) + F.log10("parent")
     of_words = counts.withColumn("code", word_code("word")).join(words.select("code", gain.alias("gain")), "code").select("word", "n", "gain")
     return materialize(of_words, "word-gains"), materialize(gains, "pair-gains"), float(np.log10(unknown))
