@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkbasket.sources.workspace import materialize
+from sparkbasket.sources.workspace import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     of each round's nodes would pile up in the driver's memory.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
+    seen = last = None
     while True:
         edges = materialize(edges, "components")
+        if last is not None:
+            discard(last)
+        last = edges
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from sparkbasket.llm.chunks import chunks, lower_words, mixed
 from sparkbasket.llm.components import connected_components
 from sparkbasket.sources.tables import read_table
-from sparkbasket.sources.workspace import materialize
+from sparkbasket.sources.workspace import discard, materialize
 
 CHUNK_BYTES = 1 << 21
 #: Shingles that are put last in every order: the most frequent ones, at most so many (4 bytes each).
@@ -137,12 +137,19 @@ def frequent_shingles(docs: DataFrame, words: int, counted: int) -> np.ndarray:
     found = map_sets(docs, words, {"shingle": IntegerType}, lambda sets: [[f[f.view(np.uint32) % 100 < counted] for f in map(short, sets)]])
     top = (found.select(F.explode("shingle").alias("shingle")).groupBy("shingle").count().where(F.col("count") > RARE)
            .orderBy(F.desc("count"), "shingle").limit(FREQUENT))
-    return np.sort(top.select("shingle").toArrow().column(0).to_numpy().astype(np.int32))
+    top = materialize(top.select("shingle"), "frequent-shingles")  # all counts leave the disk here
+    return np.sort(top.toArrow().column(0).to_numpy().astype(np.int32))
 
 
-def least_difference(parity_a: str, parity_b: str) -> Column:
+def least_difference(parity_a: str, parity_b: str, numbers: int = SLOTS // 64) -> Column:
     """How many shingles at least are in only one of two sets."""
-    return reduce(add, [F.bit_count(F.get(parity_a, F.lit(i)).bitwiseXOR(F.get(parity_b, F.lit(i)))) for i in range(SLOTS // 64)])
+    return reduce(add, [F.bit_count(F.get(parity_a, F.lit(i)).bitwiseXOR(F.get(parity_b, F.lit(i)))) for i in range(numbers)])
+
+
+def folded(parity: str) -> Column:
+    """The parities of half as many slots."""
+    half = SLOTS // 128
+    return F.array(*[F.get(parity, F.lit(i)).bitwiseXOR(F.get(parity, F.lit(i + half))) for i in range(half)])
 
 
 def may_link(size_a: Column, size_b: Column, difference: Column, percent: int) -> Column:
@@ -151,12 +158,15 @@ def may_link(size_a: Column, size_b: Column, difference: Column, percent: int) -
 
 
 def likely_pairs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b, difference`` of the candidates that sizes, parities and the filter under the second order let pass."""
-    sides = [sets.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("parity").alias(f"{s}_parity"), F.col("second").alias(f"{s}_second"))
-             for s in "ab"]
+    """``a, b, difference`` of the candidates that sizes, parities and the filter under the second order let pass.
+
+    The second order's shingles are only fetched for pairs that pass the rest.
+    """
+    sides = [sets.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("parity").alias(f"{s}_parity")) for s in "ab"]
     both = candidates.join(sides[0], "a").join(sides[1], "b").withColumn("difference", least_difference("a_parity", "b_parity"))
-    passed = may_link(F.col("a_n"), F.col("b_n"), F.col("difference"), percent) & F.arrays_overlap("a_second", "b_second")
-    return both.where(passed).select("a", "b", "difference")
+    near = both.where(may_link(F.col("a_n"), F.col("b_n"), F.col("difference"), percent)).select("a", "b", "difference")
+    seconds = [sets.select(F.col("doc_id").alias(s), F.col("second").alias(f"{s}_second")) for s in "ab"]
+    return near.join(seconds[0], "a").join(seconds[1], "b").where(F.arrays_overlap("a_second", "b_second")).select("a", "b", "difference")
 
 
 def verified(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -167,7 +177,9 @@ def verified(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     full = materialize(full.dropDuplicates(["doc_id"]), "shingle-sets")
     sides = [full.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"{s}_all")) for s in "ab"]
     shared, total = F.size(F.array_intersect("a_all", "b_all")), F.size("a_all") + F.size("b_all")
-    return materialize(likely.join(sides[0], "a").join(sides[1], "b").where(shared * 100 >= (total - shared) * percent).select("a", "b"), "links")
+    links = materialize(likely.join(sides[0], "a").join(sides[1], "b").where(shared * 100 >= (total - shared) * percent).select("a", "b"), "links")
+    discard(likely, full)
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,6 +205,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     equal = materialize(outlines.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("keeper")), "equal-sets")
     sets = outlines.where("n > 0").join(equal.select(F.col("keeper").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = materialize(sets, "distinct-sets")
+    marks = materialize(outlines.select("doc_id", *same), "marks")
+    discard(outlines)
 
     def pairs(df: DataFrame, other: str) -> DataFrame:
         return df.where(F.col("doc_id") != F.col(other)).select(F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")).distinct()
@@ -205,28 +219,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         shingles = posts.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("shingle")
         return materialize(posts.join(shingles, "shingle", "left_semi"), "open-shingles")
 
-    posts = apart(sets.select(F.explode("first").alias("shingle"), "doc_id", F.col("doc_id").alias("group")))
-    links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    posts = apart(sets.select(F.explode("first").alias("shingle"), "doc_id", "n", F.col("doc_id").alias("group")))
+    links = marks.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     for number in range(ROUNDS):
         draw = F.xxhash64("doc_id", "shingle", F.lit(number))  # each shingle draws its own two, so a document meets many others
-        one = F.struct(F.col("doc_id").alias("b"), F.col("group").alias("other_group"))
+        one = F.struct(F.col("doc_id").alias("b"), F.col("group").alias("other_group"), F.col("n").alias("other_n"))
         hubs = posts.groupBy("shingle").agg(F.array(F.min_by(one, draw), F.max_by(one, draw)).alias("hubs"))
-        met = posts.join(hubs, "shingle").select(F.col("doc_id").alias("a"), "group", F.inline("hubs")).where("group <> other_group")
+        met = posts.join(hubs, "shingle").select(F.col("doc_id").alias("a"), "group", "n", F.inline("hubs")).where("group <> other_group")
+        met = met.where(may_link(F.col("n"), F.col("other_n"), F.lit(0), percent))
         drawn = first_of(met.select("a", "b").distinct(), DRAWN, F.xxhash64("a", "b"))
         closest = first_of(likely_pairs(drawn, sets, percent), CLOSEST, F.col("difference"))
         links = links.union(verified(pairs(closest.withColumnRenamed("a", "doc_id"), "b"), docs, words, percent))
         groups = connected_components(links).withColumnRenamed("node", "doc_id")
-        posts = apart(posts.join(groups, "doc_id", "left").select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+        still_open = apart(posts.join(groups, "doc_id", "left").select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")))
+        discard(posts)
+        posts = still_open
 
-    open_posts = posts.join(sets.select("doc_id", "n", "parity"), "doc_id")
+    open_posts = posts.join(sets.select("doc_id", folded("parity").alias("parity")), "doc_id")
     others = open_posts.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "parity")])
     across = open_posts.join(others, "shingle").where("doc_id < other_doc_id AND group <> other_group").where(
-        may_link(F.col("n"), F.col("other_n"), least_difference("parity", "other_parity"), percent))
+        may_link(F.col("n"), F.col("other_n"), least_difference("parity", "other_parity", SLOTS // 128), percent))
     more = verified(likely_pairs(pairs(across, "other_doc_id"), sets, percent), docs, words, percent)
+    discard(posts, sets)
 
     groups = connected_components(links.union(more)).withColumnRenamed("node", "keeper")
     members = equal.join(groups, "keeper", "left").select(*same, F.coalesce("component", "keeper").alias("component_id"))
-    return (outlines.select("doc_id", *same).join(members, same, "left")
+    return (marks.join(members, same, "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

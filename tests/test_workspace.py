@@ -3,9 +3,11 @@
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from sparkbasket.sources.workspace import materialize
+from sparkbasket.sources.tables import path_exists
+from sparkbasket.sources.workspace import discard, materialize
 
 
 def test_written_intermediate_tables_leave_no_shuffle_files(spark):
@@ -20,3 +22,14 @@ def test_written_intermediate_tables_leave_no_shuffle_files(spark):
     while shuffles() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffles() - before and table.count() == 7
+
+
+def test_only_tables_written_here_can_be_discarded(spark, tmp_path):
+    table = materialize(spark.range(10), "numbers")
+    folder = table.inputFiles()[0].rpartition("/")[0]
+    discard(table)
+    assert not path_exists(spark, folder)
+    spark.range(10).write.parquet(f"{tmp_path}/given")
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(f"{tmp_path}/given"))
+    assert path_exists(spark, f"{tmp_path}/given")
