@@ -11,12 +11,15 @@ share a band.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbasket.llm.components import connected_components
 from sparkbasket.sources.tables import read_table
-from sparkbasket.sources.workspace import materialize
+from sparkbasket.sources.workspace import discard, materialize
 
 #: White space within a line that isn't a single space already.
 BLANKS = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
@@ -31,6 +34,8 @@ SHINGLE = f"(?s)[{START}](?=({UNSPACED}{{4}}|.{{1,12}}+[a-ik-pr-vy]*+))"
 PERCENT = 80
 #: A signature has so many bands of so many values.
 BANDS, BAND_VALUES = 8, 3
+#: Slots of a set's parities, 64 to a number; with few, lines just below the threshold can't be told from links.
+SLOTS = 512
 
 
 def shingles(line: str) -> Column:
@@ -70,14 +75,15 @@ def line_bands(lines: DataFrame) -> DataFrame:
     return found.select("key", F.array_distinct(F.array(*bands)).alias("bands"))
 
 
-def parity(half: int) -> Column:
-    """A bit for each of 64 slots, set if an odd number of the set's shingles fall into it; two halves make 128 slots."""
-    return F.expr(f"aggregate(filter(shingles, h -> (h & 64) = {64 * half}), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int)))")
+def parities() -> Column:
+    """A bit for each slot, set if an odd number of the set's shingles fall into it."""
+    return F.array(*[F.expr(f"aggregate(filter(shingles, h -> (h & {SLOTS - 64}) = {first}), 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 AS int)))")
+                     for first in range(0, SLOTS, 64)])
 
 
 def may_link() -> Column:
     """Whether two sets can be similar: each parity that differs stands for a shingle that only one of them has."""
-    differ = F.bit_count(F.col("even").bitwiseXOR(F.col("other_even"))) + F.bit_count(F.col("odd").bitwiseXOR(F.col("other_odd")))
+    differ = reduce(add, [F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(SLOTS // 64)])
     return F.greatest(differ, F.abs(F.col("n") - F.col("other_n"))) * (100 + PERCENT) <= (F.col("n") + F.col("other_n")) * (100 - PERCENT)
 
 
@@ -101,13 +107,16 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     links = verified(posts.join(hubs, "band").where("key <> other"), sets)
 
     groups = connected_components(links).withColumnRenamed("node", "key")
-    posts = posts.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
-    mixed = posts.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
-    outlines = sets.select("key", F.size("shingles").alias("n"), parity(0).alias("even"), parity(1).alias("odd"))
-    posts = materialize(posts.join(mixed, "band", "left_semi").join(outlines, "key"), "open-bands")
-    others = posts.select("band", *[F.col(c).alias(f"other_{c}") for c in ("key", "group", "n", "even", "odd")])
-    near = posts.join(others, "band").where("key < other_key AND group <> other_group").where(may_link())
-    return links.union(verified(near.withColumnRenamed("other_key", "other"), sets))
+    grouped = posts.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
+    open_posts = materialize(grouped.join(mixed, "band", "left_semi"), "mixed-bands")
+    open_sets = materialize(sets.join(open_posts.select("key").distinct(), "key", "left_semi"), "open-sets")
+    discard(posts, sets)
+    outlines = open_sets.select("key", F.size("shingles").alias("n"), parities().alias("parity"))
+    outlined = materialize(open_posts.join(outlines, "key"), "open-bands")
+    others = outlined.select("band", *[F.col(c).alias(f"other_{c}") for c in ("key", "group", "n", "parity")])
+    near = outlined.join(others, "band").where("key < other_key AND group <> other_group").where(may_link())
+    return links.union(verified(near.withColumnRenamed("other_key", "other"), open_sets))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
