@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkbasket.sources.tables import path_exists
-from sparkbasket.sources.workspace import discard, materialize
+from sparkbasket.sources.workspace import discard, materialize, temporary_tables
 
 
 def test_written_intermediate_tables_leave_no_shuffle_files(spark):
@@ -33,3 +33,12 @@ def test_only_tables_written_here_can_be_discarded(spark, tmp_path):
     with pytest.raises(KeyError):
         discard(spark.read.parquet(f"{tmp_path}/given"))
     assert path_exists(spark, f"{tmp_path}/given")
+
+
+def test_temporary_tables_go_with_their_block(spark):
+    with temporary_tables() as made:
+        kept, gone, discarded = (materialize(spark.range(10), "numbers") for _ in range(3))
+        folders = [table.inputFiles()[0].rpartition("/")[0] for table in (kept, gone, discarded)]
+        made.remove(kept)
+        discard(discarded)
+    assert [path_exists(spark, folder) for folder in folders] == [True, False, False] and kept.count() == 10
