@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sparkbasket.llm.chunks import chunks, lower_words
 from sparkbasket.sources.tables import read_table
-from sparkbasket.sources.workspace import materialize
+from sparkbasket.sources.workspace import materialize, temporary_tables
 
 #: Words and pairs that are broadcast, at most; the rest is joined.
 BROADCAST_WORDS, BROADCAST_PAIRS = 1 << 18, 1 << 20
@@ -189,19 +189,26 @@ def train(docs: DataFrame, counts: DataFrame, total: int) -> tuple[DataFrame, Da
     The log10 probability of a text is the sum of the gains of its words, its end and its pairs.  A
     word's gain holds its own probability under the parent and what it leaves to the next word's.
     """
-    pairs = materialize(pair_counts(docs), "word-pairs").withColumn("tables", F.lit(1.0))
-    discount = discount_of(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    once, repeated = pairs.where("n = 1"), pairs.where("n > 1")
-    singles = materialize(once.groupBy(word_code("pair").alias("code")).agg(F.count(F.lit(1)).alias("singles")), "single-pairs")
-    for sweep in range(SWEEPS):
-        words, _ = restaurants(repeated, singles, counts, discount)
-        repeated = materialize(seated_pairs(with_opening(repeated, words), discount, sweep), "seated-pairs")
-    words, unknown = restaurants(repeated, singles, counts, discount)
-    gains = with_opening(once.unionByName(repeated), words).select(
-        "pair", "n", F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("opening")).alias("gain"))
-    gain = F.log10(F.col("open") / (STRENGTH + F.col("n"))) + F.log10("parent")
-    of_words = counts.withColumn("code", word_code("word")).join(words.select("code", gain.alias("gain")), "code").select("word", "n", "gain")
-    return materialize(of_words, "word-gains"), materialize(gains, "pair-gains"), float(np.log10(unknown))
+    with temporary_tables() as made:
+        pairs = materialize(pair_counts(docs), "word-pairs").withColumn("tables", F.lit(1.0))
+        discount = discount_of(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+        once, repeated = pairs.where("n = 1"), pairs.where("n > 1")
+        singles = materialize(once.groupBy(word_code("pair").alias("code")).agg(F.count(F.lit(1)).alias("singles")), "single-pairs")
+        for sweep in range(SWEEPS):
+            with temporary_tables() as of_sweep:
+                words, _ = restaurants(repeated, singles, counts, discount)
+                repeated = materialize(seated_pairs(with_opening(repeated, words), discount, sweep), "seated-pairs")
+                of_sweep.remove(repeated)
+            made.append(repeated)
+        words, unknown = restaurants(repeated, singles, counts, discount)
+        gains = with_opening(once.unionByName(repeated), words).select(
+            "pair", "n", F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("opening")).alias("gain"))
+        gain = F.log10(F.col("open") / (STRENGTH + F.col("n"))) + F.log10("parent")
+        of_words = counts.withColumn("code", word_code("word")).join(words.select("code", gain.alias("gain")), "code").select("word", "n", "gain")
+        model = materialize(of_words, "word-gains"), materialize(gains, "pair-gains")
+        for table in model:
+            made.remove(table)
+    return *model, float(np.log10(unknown))
 
 
 def most_frequent(table: DataFrame, key: str, count: int) -> tuple[np.ndarray, ...]:
